@@ -91,10 +91,10 @@ def sku_subgroup_mismatches(txn: DataFrame, master: DataFrame) -> DataFrame:
     counts = bad.groupBy("SKU", F.col("SUBGROUP").alias("line_subgroup")).agg(
         F.count(F.lit(1)).cast("bigint").alias("line_count")
     )
-    listed = master.where(F.col("sku").isNotNull()).groupBy("sku").agg(
+    listed = master.where(F.col("sku").isNotNull()).groupBy(F.col("sku").alias("_m_sku")).agg(
         F.array_sort(F.collect_set("subgroup")).alias("master_subgroups")
     )
-    return counts.join(listed, counts["SKU"] == listed["sku"]).select(
+    return counts.join(listed, counts["SKU"] == listed["_m_sku"]).select(
         "SKU", "line_subgroup", "master_subgroups", "line_count"
     )
 
@@ -105,9 +105,14 @@ def sku_multi_price_groups(groups: DataFrame, txn: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("price_group_id")).alias("price_group_ids"),
         F.count(F.lit(1)).cast("bigint").alias("group_rows"),
     ).where(F.col("group_rows") >= 2)
-    keys = broadcast_if_small(multi.select(F.col("sku").alias("SKU")))
-    lines = txn.join(keys, "SKU").groupBy("SKU").agg(F.count(F.lit(1)).alias("_lines"))
-    out = multi.join(lines, multi["sku"] == lines["SKU"], "left")
+    keys = broadcast_if_small(multi.select(F.col("sku").alias("_line_sku")))
+    lines = (
+        txn.select(F.col("SKU").alias("_line_sku"))
+        .join(keys, "_line_sku")
+        .groupBy("_line_sku")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    out = multi.join(lines, multi["sku"] == lines["_line_sku"], "left")
     return out.select(
         "sku", "price_group_ids", "group_rows",
         F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint").alias("line_count"),

@@ -16,61 +16,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.functions.prices import curve_price, sinusoid
+from retailcast.session import ensure_checkpoint_dir
 
 # Period search range in days, the coarse step and the refinement grid.
 PERIOD_MIN, PERIOD_MAX, PERIOD_STEP = 300.0, 430.0, 1.0
-REFINE_HALF_WIDTH, REFINE_STEP = 1.0, 0.01
+REFINE_HALF_WIDTH, REFINE_STEP = 1.0, 0.05
 # Fewest priced days a curve is fitted to.
 MIN_DAYS = 5
 
 CURVE_COLUMNS = ("status", "n_days", "origin", "A", "B", "C", "D", "S", "r2")
 
 
-def _grid(lo: float, step: float, n: int):
-    """Array column of ``n + 1`` periods from ``lo`` in steps of ``step``."""
-    return F.transform(F.sequence(F.lit(0), F.lit(n)), lambda i: lo + i * F.lit(step))
-
-
 def _fit_periods(rows: DataFrame, seg: list[str]) -> DataFrame:
     """Closed-form fit for every (segment, period) pair of ``rows``.
 
-    ``rows`` holds one row per priced day and candidate period.
+    ``rows`` holds one row per priced day and candidate period, with
+    ``xc`` and ``yc`` (day index and price centred on the segment's
+    means) and the segment moments ``vxx``, ``vxy``, ``vyy``, ``mx``,
+    ``my``.  Only plain sums are aggregated, so the scan stays in
+    generated code.
     """
-    x = F.col("days_from_first").cast("double")
-    bx = F.lit(2.0 * math.pi) / F.col("period") * x
-    rows = rows.select(*seg, "period", x.alias("x"), F.sin(bx).alias("u"), F.cos(bx).alias("v"), F.col("price").alias("y"))
-    pairs = ["xx", "xu", "xv", "xy", "uu", "uv", "vv", "uy", "vy", "yy"]
+    w = F.lit(2.0 * math.pi) / F.col("period") * F.col("x")
+    rows = rows.select(*seg, "period", "xc", "yc", F.sin(w).alias("u"), F.cos(w).alias("v"))
     m = rows.groupBy(*seg, "period").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.avg(c).alias(f"m_{c}") for c in "xuvy"],
-        *[F.covar_pop(p[0], p[1]).alias(f"c_{p}") for p in pairs],
+        F.sum("u").alias("su"), F.sum("v").alias("sv"),
+        F.sum(F.col("xc") * F.col("u")).alias("sxu"), F.sum(F.col("xc") * F.col("v")).alias("sxv"),
+        F.sum(F.col("u") * F.col("u")).alias("suu"), F.sum(F.col("u") * F.col("v")).alias("suv"),
+        F.sum(F.col("v") * F.col("v")).alias("svv"),
+        F.sum(F.col("u") * F.col("yc")).alias("suy"), F.sum(F.col("v") * F.col("yc")).alias("svy"),
     )
+    n = F.col("n")
+    cov = {
+        "xu": F.col("sxu") / n, "xv": F.col("sxv") / n,
+        "uu": F.col("suu") / n - (F.col("su") / n) ** 2,
+        "uv": F.col("suv") / n - (F.col("su") / n) * (F.col("sv") / n),
+        "vv": F.col("svv") / n - (F.col("sv") / n) ** 2,
+        "uy": F.col("suy") / n, "vy": F.col("svy") / n,
+    }
+    m = m.select(*seg, "period", "n", (F.col("su") / n).alias("mu"), (F.col("sv") / n).alias("mv"),
+                 *[c.alias(f"c_{k}") for k, c in cov.items()])
+    return m
+
+
+def _solve(m: DataFrame, moments: DataFrame, seg: list[str]) -> DataFrame:
+    m = m.join(moments, seg)
 
     def c(p: str):
         return F.col(f"c_{p}")
 
     def rc(p: str, q: str):
         # covariance with the linear trend in x removed
-        return c(p + q) - c("x" + p) * c("x" + q) / c("xx")
+        cxp = F.col("vxy") if p == "y" else c("x" + p)
+        cxq = F.col("vxy") if q == "y" else c("x" + q)
+        cpq = F.col("vyy") if p + q == "yy" else c(p + q)
+        return cpq - cxp * cxq / F.col("vxx")
 
+    r_uu, r_uv, r_vv = rc("u", "u"), rc("u", "v"), rc("v", "v")
+    r_uy, r_vy, r_yy = rc("u", "y"), rc("v", "y"), rc("y", "y")
     m = m.select(
-        "*",
-        rc("u", "u").alias("r_uu"), rc("u", "v").alias("r_uv"), rc("v", "v").alias("r_vv"),
-        rc("u", "y").alias("r_uy"), rc("v", "y").alias("r_vy"), rc("y", "y").alias("r_yy"),
+        *seg, "period", "mu", "mv", "mx", "my", "vxx", "vxy", "vyy", "c_xu", "c_xv",
+        r_uu.alias("r_uu"), r_uv.alias("r_uv"), r_vv.alias("r_vv"),
+        r_uy.alias("r_uy"), r_vy.alias("r_vy"), r_yy.alias("r_yy"),
     )
     det = F.col("r_uu") * F.col("r_vv") - F.col("r_uv") * F.col("r_uv")
-    m = m.withColumn("det", det)
-    ok = (F.col("c_xx") > 0) & (F.abs(F.col("det")) > F.lit(1e-12) * F.col("r_uu") * F.col("r_vv"))
-    a = (F.col("r_uy") * F.col("r_vv") - F.col("r_vy") * F.col("r_uv")) / F.col("det")
-    b = (F.col("r_vy") * F.col("r_uu") - F.col("r_uy") * F.col("r_uv")) / F.col("det")
-    m = m.select("*", F.when(ok, a).alias("a"), F.when(ok, b).alias("b"))
-    s = (F.col("c_xy") - F.col("a") * F.col("c_xu") - F.col("b") * F.col("c_xv")) / F.col("c_xx")
-    m = m.withColumn("S", s)
-    d = F.col("m_y") - F.col("a") * F.col("m_u") - F.col("b") * F.col("m_v") - F.col("S") * F.col("m_x")
+    ok = (F.col("vxx") > 0) & (F.abs(det) > F.lit(1e-12) * F.col("r_uu") * F.col("r_vv"))
+    a = F.when(ok, (F.col("r_uy") * F.col("r_vv") - F.col("r_vy") * F.col("r_uv")) / det)
+    b = F.when(ok, (F.col("r_vy") * F.col("r_uu") - F.col("r_uy") * F.col("r_uv")) / det)
+    m = m.select("*", a.alias("a"), b.alias("b"))
+    slope = (F.col("vxy") - F.col("a") * F.col("c_xu") - F.col("b") * F.col("c_xv")) / F.col("vxx")
+    m = m.withColumn("S", slope)
+    d = F.col("my") - F.col("a") * F.col("mu") - F.col("b") * F.col("mv") - F.col("S") * F.col("mx")
     sse = F.col("r_yy") - F.col("a") * F.col("r_uy") - F.col("b") * F.col("r_vy")
     return m.select(
-        *seg, "period", "n", "a", "b", "S", d.alias("D"),
-        (F.lit(1.0) - sse / F.col("c_yy")).alias("r2_moments"),
+        *seg, "period", "a", "b", "S", d.alias("D"), (F.lit(1.0) - sse / F.col("vyy")).alias("r2_moments"),
     ).where(F.col("a").isNotNull())
 
 
@@ -90,6 +109,11 @@ def fit_seasonal_curves(series: DataFrame, seg: tuple[str, ...] = ("subgroup",))
     ``1 - SSres/SStot`` over the days used.
     """
     seg = list(seg)
+    # The daily series has one row per segment and day, whatever the number
+    # of sale lines; checkpointing it keeps the period scans from re-running
+    # the aggregation of the sale lines.
+    ensure_checkpoint_dir(series.sparkSession)
+    series = series.select(*seg, "first_date", "days_from_first", "price").checkpoint()
     priced = series.where(F.col("price").isNotNull()).select(*seg, "days_from_first", "price")
     info = series.groupBy(*seg).agg(F.min("first_date").alias("origin")).join(
         priced.groupBy(*seg).agg(
@@ -101,26 +125,46 @@ def fit_seasonal_curves(series: DataFrame, seg: tuple[str, ...] = ("subgroup",))
     )
     fittable = info.where((F.col("n_days") >= MIN_DAYS) & F.col("_varies")).select(*seg)
     rows = priced.join(fittable, seg)
+    moments = rows.groupBy(*seg).agg(
+        F.avg(F.col("days_from_first").cast("double")).alias("mx"), F.avg("price").alias("my"),
+        F.var_pop(F.col("days_from_first").cast("double")).alias("vxx"),
+        F.covar_pop(F.col("days_from_first").cast("double"), "price").alias("vxy"),
+        F.var_pop("price").alias("vyy"),
+    )
+    centred = rows.join(moments.select(*seg, "mx", "my"), seg).select(
+        *seg,
+        F.col("days_from_first").cast("double").alias("x"),
+        (F.col("days_from_first") - F.col("mx")).alias("xc"),
+        (F.col("price") - F.col("my")).alias("yc"),
+    )
     n_coarse = int(round((PERIOD_MAX - PERIOD_MIN) / PERIOD_STEP))
-    coarse_rows = rows.withColumn("period", F.explode(_grid(PERIOD_MIN, PERIOD_STEP, n_coarse)))
-    coarse = _best(_fit_periods(coarse_rows, seg), seg).select(*seg, F.col("period").alias("_centre"))
+    coarse_rows = centred.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(n_coarse)))).withColumn(
+        "period", F.lit(PERIOD_MIN) + F.col("_i") * F.lit(PERIOD_STEP)
+    )
+    coarse = (
+        _best(_solve(_fit_periods(coarse_rows, seg), moments, seg), seg)
+        .select(*seg, F.col("period").alias("_centre"))
+        .checkpoint()
+    )
     steps = int(round(2 * REFINE_HALF_WIDTH / REFINE_STEP))
-    fine = F.transform(
-        F.sequence(F.lit(0), F.lit(steps)),
-        lambda i: F.least(
-            F.lit(PERIOD_MAX),
-            F.greatest(F.lit(PERIOD_MIN), F.col("_centre") - REFINE_HALF_WIDTH + i * F.lit(REFINE_STEP)),
-        ),
+    fine_period = F.least(
+        F.lit(PERIOD_MAX),
+        F.greatest(F.lit(PERIOD_MIN), F.col("_centre") - REFINE_HALF_WIDTH + F.col("_i") * F.lit(REFINE_STEP)),
     )
-    fine_rows = rows.join(coarse, seg).withColumn("period", F.explode(F.array_distinct(fine))).drop("_centre")
-    best = _best(_fit_periods(fine_rows, seg), seg)
+    fine_rows = (
+        centred.join(coarse, seg)
+        .withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+        .withColumn("period", fine_period)
+        .drop("_centre", "_i")
+    )
+    best = _best(_solve(_fit_periods(fine_rows, seg), moments, seg), seg)
     params = best.select(
         *seg,
         F.hypot("a", "b").alias("A"),
         (F.lit(2.0 * math.pi) / F.col("period")).alias("B"),
         F.atan2("b", "a").alias("C"),
         "D", "S",
-    )
+    ).checkpoint()
     # r2 evaluated on the data with the chosen parameters.
     resid = rows.join(params, seg).select(
         *seg, "price",
