@@ -50,7 +50,9 @@ class BoostingParams:
     step_size: float = 0.05
     min_instances_per_node: int = 15
     seed: int = 42
-    validation_tol: float = 0.01
+    # Boosting stops at the first round that improves the validation error
+    # by less than this fraction; near zero, so it runs while it helps.
+    validation_tol: float = 1e-6
     min_bins: int = 32
 
 
@@ -140,7 +142,7 @@ def fit_segment_models(
     train: DataFrame,
     seg: tuple[str, ...],
     params: BoostingParams = BoostingParams(),
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> SegmentModels:
     """One boosted-tree pipeline per segment of ``train`` (complete training rows).
 

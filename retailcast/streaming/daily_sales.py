@@ -20,10 +20,6 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("total_sales", T.DoubleType()),
     ]
 )
-# Lines may arrive this long after later-dated ones and are still counted.
-LATENESS = "60 days"
-
-
 def _readable(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.col("STORE_ID").alias("store_id"), F.col("SUBGROUP").alias("subgroup"),
@@ -39,6 +35,11 @@ def _totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_totals(lines: DataFrame) -> DataFrame:
+    """Daily totals of raw sale lines in a single pass (readable dates only)."""
+    return _totals(_readable(lines))
+
+
 def apply_sales_batch(spark: SparkSession, lines: DataFrame, batch_id: str, table_dir: str) -> None:
     """Merge one batch of raw sale lines into the daily totals table.
 
@@ -70,44 +71,18 @@ def read_daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def run_streaming_daily_sales(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, fmt: str = "parquet",
-    lateness: str = LATENESS,
 ) -> None:
-    """Keep running daily totals from a stream of sale-line files.
+    """Keep the daily totals table current from a stream of sale-line files.
 
-    A stateful aggregation with a watermark ``lateness`` behind the
-    latest sale date holds each key's running totals; each micro-batch
-    writes its updated keys under its own batch partition, replaced if
-    the batch is re-run after a restart.  The newest row per key is the
-    key's total.
+    Each micro-batch is merged with ``apply_sales_batch`` under its batch
+    id: no streaming state and no watermark, so a line is counted however
+    late it arrives (repeat deliveries can come months later), and a
+    micro-batch replayed after a restart replaces its own partials.
     """
-    lines = _readable(read_sale_line_stream(spark, source_dir, fmt))
-    lines = lines.withColumn("_ts", F.col("date").cast("timestamp")).withWatermark("_ts", lateness)
-    agg = lines.groupBy(*KEYS, "_ts").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("QUANTITY").alias("_q"),
-        F.sum("TOTAL_SALES").alias("_s"),
-    )
+    lines = read_sale_line_stream(spark, source_dir, fmt)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            *KEYS, "line_count",
-            F.coalesce("_q", F.lit(0.0)).alias("quantity"), F.coalesce("_s", F.lit(0.0)).alias("total_sales"),
-            F.lit(int(batch_id)).cast("long").alias("batch"),
-        )
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
-            table_dir + "/updates"
-        )
-
-    q = (
-        agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch).trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        apply_sales_batch(batch.sparkSession, batch, f"stream-{int(batch_id):09d}", table_dir)
 
-
-def read_streamed_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current totals: the newest update of every key."""
-    schema = T.StructType(DAILY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    up = spark.read.schema(schema).parquet(table_dir + "/updates")
-    latest = up.groupBy(*KEYS).agg(F.max_by(F.struct("line_count", "quantity", "total_sales"), "batch").alias("t"))
-    return latest.select(*KEYS, "t.line_count", "t.quantity", "t.total_sales")
+    q = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge).trigger(availableNow=True).start()
+    q.awaitTermination()
