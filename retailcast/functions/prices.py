@@ -27,5 +27,9 @@ def sinusoid(x: Column, a: Column, b: Column, c: Column, d: Column, s: Column) -
 
 
 def curve_price(x: Column, a: Column, b: Column, c: Column, d: Column, s: Column) -> Column:
-    """The curve as a price, floored at zero."""
-    return F.greatest(F.lit(0.0), sinusoid(x, a, b, c, d, s))
+    """The curve as a price, floored at zero; null without a curve.
+
+    ``greatest`` skips nulls, so the floor is applied only to a value.
+    """
+    v = sinusoid(x, a, b, c, d, s)
+    return F.when(v.isNotNull(), F.greatest(F.lit(0.0), v))
