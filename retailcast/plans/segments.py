@@ -9,6 +9,7 @@ model (forecast, audit, backtest, pricing) fit it once.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from dataclasses import dataclass
 
@@ -73,7 +74,8 @@ def segment_run(
     fences = outliers.store_sales_fences(g, seg)
     filtered = outliers.filter_outliers(g, fences, seg)
     curves = seasonal.fit_seasonal_curves(grain.segment_daily_series(history, seg), seg)
-    tag = "_".join(seg) + ("_before_" + cutoff if cutoff else "_all")
+    digest = hashlib.sha1(repr(params).encode()).hexdigest()[:8]
+    tag = "_".join(seg) + ("_before_" + cutoff if cutoff else "_all") + "_" + digest
     curves = _write(curves, inp.out("runs", tag, "curves"))
     residuals = _write(seasonal.price_residuals(filtered, curves, seg), inp.out("runs", tag, "residuals"))
     ok_rows = residuals.where(F.col("segment_status") == "ok")
