@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailcast.operators import dimensions as dims
 from retailcast.operators import enrich
-from retailcast.session import dataset_dir
+from retailcast.session import dataset_dir, spread_if_narrow
 from retailcast.sources.raw import read_raw
 
 
@@ -31,9 +31,15 @@ class Inputs:
         return dataset_dir(self.spark, self.data_dir, *parts)
 
     @cached_property
-    def txn(self) -> DataFrame:
+    def txn_in_file_order(self) -> DataFrame:
+        """Sale lines exactly as scanned, in file (arrival) order."""
         return self.raw("txn_lines")
 
+    @cached_property
+    def txn(self) -> DataFrame:
+        """Sale lines spread over the cluster's cores (row order not kept)."""
+        return spread_if_narrow(self.txn_in_file_order)
+
     @cached_property
     def stores(self) -> DataFrame:
         return self.raw("store_master")

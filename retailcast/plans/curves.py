@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.operators import grain, impute, outliers, seasonal
+from retailcast.operators import grain, impute, seasonal
 from retailcast.plans.context import Inputs
+from retailcast.plans.history import filtered_grain
 
 
 def seasonal_price_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +23,9 @@ def curve_fitted_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual of each outlier-filtered training row against its subgroup's curve."""
-    wide = Inputs(spark, data_dir).wide
-    tg = grain.training_grain(wide)
-    kept = outliers.filter_outliers(tg, outliers.store_sales_fences(tg))
+    inp = Inputs(spark, data_dir)
+    wide = inp.wide
+    tg, kept = filtered_grain(inp)
     curves = seasonal.fit_seasonal_curves(grain.segment_daily_series(wide))
     res = seasonal.price_residuals(kept, curves)
     keys = [*grain.GRAIN_KEYS, "quantity"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retailcast.operators import grain, impute, outliers
 from retailcast.plans.context import Inputs
+from retailcast.session import ensure_checkpoint_dir
 
 
 def training_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,19 +75,22 @@ def approx_store_sales_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.approx_store_sales_fences(grain.training_grain(Inputs(spark, data_dir).wide))
 
 
-def _filtered(inp: Inputs) -> tuple[DataFrame, DataFrame]:
-    tg = grain.training_grain(inp.wide)
+def filtered_grain(inp: Inputs) -> tuple[DataFrame, DataFrame]:
+    # the grain feeds both the fences and the filter; checkpointing the
+    # aggregate keeps the sale lines from being read for each
+    ensure_checkpoint_dir(inp.spark)
+    tg = grain.training_grain(inp.wide).checkpoint()
     return tg, outliers.filter_outliers(tg, outliers.store_sales_fences(tg))
 
 
 def outlier_filtered_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-grain rows inside their store's sales fences."""
-    return _filtered(Inputs(spark, data_dir))[1]
+    return filtered_grain(Inputs(spark, data_dir))[1]
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by the sales fences per subgroup."""
-    tg, kept = _filtered(Inputs(spark, data_dir))
+    tg, kept = filtered_grain(Inputs(spark, data_dir))
     return outliers.outlier_report(tg, kept)
 
 

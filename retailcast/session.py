@@ -66,3 +66,17 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    A fact table delivered as one file with one row group is read by a
+    single task, and everything up to the first shuffle would run there.
+    Large inputs already split into many partitions and are left as they
+    are, so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
