@@ -143,3 +143,13 @@ def realised_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     # one row per subgroup, so the table of totals is tiny
     total = F.sum("realised_profit").over(Window.partitionBy())
     return per.select("subgroup", "n_rows", "realised_profit", total.alias("total_realised_profit"))
+
+
+def regional_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed by the sales fences per (subgroup, region) segment of the regional models."""
+    inp = Inputs(spark, data_dir)
+    seg = ("subgroup", "region")
+    ensure_checkpoint_dir(spark)
+    tg = grain.training_grain(inp.wide).where(F.col("region").isNotNull()).checkpoint()
+    kept = outliers.filter_outliers(tg, outliers.store_sales_fences(tg, seg), seg)
+    return outliers.outlier_report(tg, kept, seg)
