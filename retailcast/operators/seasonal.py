@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailcast.functions.calendar import ORIGIN_DATE
 from retailcast.functions.prices import curve_price, sinusoid
 from retailcast.session import ensure_checkpoint_dir
 
@@ -201,25 +202,39 @@ def curve_at(x, curves_prefix: str = "") -> F.Column:
     return sinusoid(x, F.col(p + "A"), F.col(p + "B"), F.col(p + "C"), F.col(p + "D"), F.col(p + "S"))
 
 
-def price_residuals(filtered: DataFrame, curves: DataFrame, seg: tuple[str, ...] = ("subgroup",)) -> DataFrame:
+def curve_day(align_origin: bool) -> F.Column:
+    """Day index at which a row's curve is read.
+
+    By default the row's ``days_since_start`` (days since the fixed
+    origin), although the curve was fitted on days since its own origin;
+    ``align_origin=True`` reads it on its own day count instead.  Needs
+    the curve's ``origin`` column when aligned.
+    """
+    t = F.col("days_since_start").cast("double")
+    if align_origin:
+        t = t - F.date_diff(F.col("origin"), F.to_date(F.lit(ORIGIN_DATE))).cast("double")
+    return t
+
+
+def price_residuals(
+    filtered: DataFrame, curves: DataFrame, seg: tuple[str, ...] = ("subgroup",), align_origin: bool = False
+) -> DataFrame:
     """Residual of each filtered training row's price against its segment's curve.
 
-    The curve is evaluated at the row's ``days_since_start`` (days since
-    the fixed origin, not since the curve's own origin), unfloored.  A
-    segment with any null residual gets ``segment_status`` ``null_residual``
-    and is not modelled; otherwise ``ok``.
+    The curve is evaluated at ``curve_day(align_origin)``, unfloored.  A
+    segment with any null residual gets ``segment_status``
+    ``null_residual`` and is not modelled; otherwise ``ok``.
     """
     seg = list(seg)
-    ok = curves.where(F.col("status") == "ok").select(*seg, "A", "B", "C", "D", "S")
+    ok = curves.where(F.col("status") == "ok").select(*seg, "origin", "A", "B", "C", "D", "S")
     rows = filtered.join(ok, seg)
-    t = F.col("days_since_start").cast("double")
-    rows = rows.withColumn("residuos_precio", F.col("price") - curve_at(t))
+    rows = rows.withColumn("residuos_precio", F.col("price") - curve_at(curve_day(align_origin)))
     status = rows.groupBy(*seg).agg(
         F.when(F.count_if(F.col("residuos_precio").isNull() | F.isnan("residuos_precio")) > 0, "null_residual")
         .otherwise("ok")
         .alias("segment_status")
     )
-    return rows.drop("A", "B", "C", "D", "S").join(status, seg)
+    return rows.drop("origin", "A", "B", "C", "D", "S").join(status, seg)
 
 
 def horizon_curve_price(rows: DataFrame, curves: DataFrame, seg: tuple[str, ...] = ("subgroup",)) -> DataFrame:

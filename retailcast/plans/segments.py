@@ -97,19 +97,21 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def imputed_rows(rows: DataFrame, history: DataFrame, curves: DataFrame, seg: tuple[str, ...]) -> DataFrame:
+def imputed_rows(
+    rows: DataFrame, history: DataFrame, curves: DataFrame, seg: tuple[str, ...], align_origin: bool = False
+) -> DataFrame:
     """Fill units, list price, cost, price and ratios of ``rows`` from ``history``.
 
     Adds ``residuos_precio``: the filled price minus the segment's curve
-    at ``days_since_start`` (days since the fixed origin).
+    at ``seasonal.curve_day(align_origin)``.
     """
     filled = impute.impute_horizon_features(
         rows, impute.calendar_profile(history, seg), impute.segment_means(history, seg), seg
     )
-    ok = curves.where(F.col("status") == "ok").select(*seg, "A", "B", "C", "D", "S")
+    ok = curves.where(F.col("status") == "ok").select(*seg, "origin", "A", "B", "C", "D", "S")
     out = filled.join(ok, list(seg), "left")
-    t = F.col("days_since_start").cast("double")
-    return out.withColumn("residuos_precio", F.col("price") - seasonal.curve_at(t)).drop("A", "B", "C", "D", "S")
+    t = seasonal.curve_day(align_origin)
+    return out.withColumn("residuos_precio", F.col("price") - seasonal.curve_at(t)).drop("origin", "A", "B", "C", "D", "S")
 
 
 def score(run: SegmentRun, rows: DataFrame, keep: list[str], path: str) -> DataFrame:

@@ -60,3 +60,10 @@ def test_feature_fill_fallbacks_and_ratios(spark):
     assert got["i1"].avg_price_ratio == 1.2 and got["i1"].avg_profit_ratio is None
     assert (got["i2"].quantity, got["i2"].base_price, got["i2"].price) == (3.0, 20.0, 15.0)
     assert (got["i3"].quantity, got["i3"].price, got["i3"].avg_price_ratio) == (0.0, 0.0, None)
+
+
+def test_aligned_origin_reads_the_curve_on_its_own_day_count(spark):
+    rows = spark.createDataFrame([("a", 100, 12.0)], "subgroup string, days_since_start bigint, price double")
+    r = price_residuals(rows, _curves(spark), align_origin=True).collect()[0]
+    t = 100.0 - 4.0  # the curve of "a" starts on 2021-01-05
+    assert abs(r.residuos_precio - (12.0 - (2.0 * math.sin(0.1 * t + 0.3) + 10.0 + 0.01 * t))) < 1e-12
