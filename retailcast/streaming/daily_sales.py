@@ -56,17 +56,20 @@ def apply_sales_batch(spark: SparkSession, lines: DataFrame, batch_id: str, tabl
         partial_dir
     )
     stored = spark.read.schema(partial.schema).parquet(partial_dir)
-    touched = stored.where(F.col("batch") == batch_id).select("date").distinct()
-    affected = stored.join(F.broadcast(touched), "date")
-    totals = affected.groupBy(*KEYS).agg(
+    month = F.date_format("date", "yyyy-MM")
+    # one row per month the batch touches: a few dozen at most
+    touched = stored.where(F.col("batch") == batch_id).select(month.alias("month")).distinct()
+    affected = stored.withColumn("month", month).join(F.broadcast(touched), "month")
+    totals = affected.groupBy("month", *KEYS).agg(
         F.sum("line_count").alias("line_count"), F.sum("quantity").alias("quantity"),
         F.sum("total_sales").alias("total_sales"),
     )
-    totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(totals_dir)
+    totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(totals_dir)
 
 
 def read_daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(DAILY_SCHEMA).parquet(table_dir + "/totals").select(*DAILY_SCHEMA.fieldNames())
+    schema = T.StructType(DAILY_SCHEMA.fields + [T.StructField("month", T.StringType())])
+    return spark.read.schema(schema).parquet(table_dir + "/totals").select(*DAILY_SCHEMA.fieldNames())
 
 
 def run_streaming_daily_sales(
