@@ -6,7 +6,7 @@ from retailcast.operators import dimensions as dims
 from retailcast.operators import enrich
 from retailcast.sources.raw import RAW_SCHEMAS
 from retailcast.streaming.daily_sales import apply_sales_batch, read_daily_totals
-from retailcast.streaming.incremental import apply_wide_batch, read_wide_table
+from retailcast.streaming.incremental import apply_wide_batch, read_wide_table, with_partition_columns
 
 LINES = [
     ("t1", "2023-01-01", "S1", "K1", "A", "S1_A_2023-01-01", 2.0, 1.0, 2.0),
@@ -59,5 +59,5 @@ def test_incremental_wide_equals_full_build(spark):
     for i, b in enumerate([LINES[:3], LINES[3:]]):
         apply_wide_batch(spark, _lines(spark, b), f"b{i}", sd, pd, ly, table)
     apply_wide_batch(spark, _lines(spark, LINES[3:]), "b1", sd, pd, ly, table)
-    inc = read_wide_table(spark, table, full.columns, full.schema.add("_batch", "string"))
+    inc = read_wide_table(spark, table, full.columns, with_partition_columns(full.schema))
     assert sorted(map(str, inc.collect())) == sorted(map(str, full.collect()))
