@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailcast.functions.prices import curve_price, ratio
 from retailcast.operators import forecast as fc
 from retailcast.operators import grain, impute, outliers, seasonal
 from retailcast.plans.context import Inputs
@@ -98,12 +99,19 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 
 def imputed_rows(
-    rows: DataFrame, history: DataFrame, curves: DataFrame, seg: tuple[str, ...], align_origin: bool = False
+    rows: DataFrame,
+    history: DataFrame,
+    curves: DataFrame,
+    seg: tuple[str, ...],
+    align_origin: bool = False,
+    price_source: str = "calendar",
 ) -> DataFrame:
     """Fill units, list price, cost, price and ratios of ``rows`` from ``history``.
 
     Adds ``residuos_precio``: the filled price minus the segment's curve
-    at ``seasonal.curve_day(align_origin)``.
+    at ``seasonal.curve_day(align_origin)``.  With ``price_source="curve"``
+    the price is the curve's value (floored at 0) where the segment has a
+    curve, instead of the calendar mean, and the ratios follow it.
     """
     filled = impute.impute_horizon_features(
         rows, impute.calendar_profile(history, seg), impute.segment_means(history, seg), seg
@@ -111,6 +119,16 @@ def imputed_rows(
     ok = curves.where(F.col("status") == "ok").select(*seg, "origin", "A", "B", "C", "D", "S")
     out = filled.join(ok, list(seg), "left")
     t = seasonal.curve_day(align_origin)
+    if price_source == "curve":
+        out = out.withColumn("price", F.coalesce(curve_price(t, *[F.col(c) for c in "ABCDS"]), F.col("price")))
+        out = out.withColumns(
+            {
+                "avg_price_ratio": ratio(F.col("price"), F.col("base_price")),
+                "avg_profit_ratio": ratio(F.col("price"), F.col("costos")),
+            }
+        )
+    elif price_source != "calendar":
+        raise ValueError(f"price_source must be 'calendar' or 'curve', not {price_source!r}")
     return out.withColumn("residuos_precio", F.col("price") - seasonal.curve_at(t)).drop("origin", "A", "B", "C", "D", "S")
 
 

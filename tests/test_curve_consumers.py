@@ -67,3 +67,19 @@ def test_aligned_origin_reads_the_curve_on_its_own_day_count(spark):
     r = price_residuals(rows, _curves(spark), align_origin=True).collect()[0]
     t = 100.0 - 4.0  # the curve of "a" starts on 2021-01-05
     assert abs(r.residuos_precio - (12.0 - (2.0 * math.sin(0.1 * t + 0.3) + 10.0 + 0.01 * t))) < 1e-12
+
+
+def test_curve_price_source_replaces_the_calendar_price(spark):
+    from retailcast.plans.segments import imputed_rows
+
+    history = spark.createDataFrame(
+        [("a", D(2021, 1, 4), 1, 4, 2.0, 10.0, 5.0, 12.0)],
+        "subgroup string, date date, weekday int, day int, quantity double, base_price double, costos double, price double")
+    rows = spark.createDataFrame([("a", D(2021, 1, 4), 103)], "subgroup string, date date, days_since_start bigint")
+    cal = imputed_rows(rows, history, _curves(spark), ("subgroup",)).collect()[0]
+    cur = imputed_rows(rows, history, _curves(spark), ("subgroup",), price_source="curve").collect()[0]
+    t = 103.0
+    curve = 2.0 * math.sin(0.1 * t + 0.3) + 10.0 + 0.01 * t
+    assert cal.price == 12.0 and abs(cal.residuos_precio - (12.0 - curve)) < 1e-12
+    assert abs(cur.price - curve) < 1e-12 and abs(cur.residuos_precio) < 1e-12
+    assert abs(cur.avg_price_ratio - curve / 10.0) < 1e-12
