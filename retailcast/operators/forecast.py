@@ -142,7 +142,7 @@ def fit_segment_models(
     train: DataFrame,
     seg: tuple[str, ...],
     params: BoostingParams = BoostingParams(),
-    parallelism: int = 8,
+    parallelism: int = 16,
 ) -> SegmentModels:
     """One boosted-tree pipeline per segment of ``train`` (complete training rows).
 
