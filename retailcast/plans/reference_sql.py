@@ -354,6 +354,26 @@ FROM pairs p JOIN store_master s ON lower(trim(s.CITY)) = lower(trim(p.city)) AN
 WHERE NOT EXISTS (SELECT 1 FROM store_master e WHERE e.CITY = p.city AND e.STATE = p.state)
 GROUP BY p.city, p.state, p.customers, p.loyal_customers"""
 
+REGIONAL_OUTLIER_REPORT = _with(WIDE, TRAINING_GRAIN_CTE) + """, rg AS (SELECT * FROM tg WHERE region IS NOT NULL),
+ranked AS (
+  SELECT subgroup, region, store_id, total_sales,
+         row_number() OVER (PARTITION BY subgroup, region, store_id ORDER BY total_sales) - 1 AS pos,
+         count(*) OVER (PARTITION BY subgroup, region, store_id) AS n
+  FROM rg WHERE subgroup IS NOT NULL AND store_id IS NOT NULL AND total_sales IS NOT NULL),
+q AS (
+  SELECT subgroup, region, store_id,
+         max(total_sales) FILTER (WHERE pos = floor((n - 1) * 0.25 + 0.5)) AS q1,
+         max(total_sales) FILTER (WHERE pos = floor((n - 1) * 0.75 + 0.5)) AS q3
+  FROM ranked GROUP BY subgroup, region, store_id),
+kept AS (
+  SELECT rg.subgroup, rg.region FROM rg JOIN q ON rg.subgroup = q.subgroup AND rg.region = q.region AND rg.store_id = q.store_id
+  WHERE rg.total_sales BETWEEN q.q1 - 3.5 * (q.q3 - q.q1) AND q.q3 + 3.5 * (q.q3 - q.q1)),
+b AS (SELECT subgroup, region, count(*) AS n FROM rg WHERE subgroup IS NOT NULL GROUP BY subgroup, region),
+a AS (SELECT subgroup, region, count(*) AS n FROM kept GROUP BY subgroup, region)
+SELECT b.subgroup, b.region, b.n::BIGINT AS rows_before, (b.n - coalesce(a.n, 0))::BIGINT AS rows_removed,
+  CASE WHEN b.n > 0 THEN 100.0 * (b.n - coalesce(a.n, 0)) / b.n ELSE 0.0 END AS pct_removed
+FROM b LEFT JOIN a ON a.subgroup = b.subgroup AND a.region = b.region"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "raw_tables_to_parquet": RAW_TABLES_TO_PARQUET,
@@ -379,6 +399,7 @@ REFERENCE_SQL: dict[str, str] = {
     "store_sales_fences": STORE_SALES_FENCES,
     "outlier_filtered_grain": OUTLIER_FILTERED_GRAIN,
     "outlier_report": OUTLIER_REPORT,
+    "regional_outlier_report": REGIONAL_OUTLIER_REPORT,
     "forecast_segments": FORECAST_SEGMENTS,
     "backtest_split_counts": BACKTEST_SPLIT_COUNTS,
     "realised_profit": REALISED_PROFIT,
