@@ -150,3 +150,18 @@ def dimension_levels(wide: DataFrame, dims: tuple[str, ...] = ("store_id", "subg
         .groupBy("dimension", "level")
         .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
     )
+
+
+def daily_training_grain(wide: DataFrame, cutoff: str | None = None) -> DataFrame:
+    """Store-subgroup-day totals as model rows, with the two average ratios.
+
+    The alternative to ``training_grain``: units are summed per day
+    instead of being a key, so the model learns true daily sales.
+    """
+    rows = wide if cutoff is None else wide.where(F.col("date") < F.to_date(F.lit(cutoff)))
+    return daily_actuals(rows).withColumns(
+        {
+            "avg_price_ratio": ratio(F.col("price"), F.col("base_price")),
+            "avg_profit_ratio": ratio(F.col("price"), F.col("costos")),
+        }
+    )

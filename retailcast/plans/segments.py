@@ -52,23 +52,30 @@ def segment_run(
     seg: tuple[str, ...] = SUBGROUP,
     cutoff: str | None = None,
     params: fc.BoostingParams = fc.BoostingParams(),
+    daily_grain: bool = False,
 ) -> SegmentRun:
     """Build (or reuse) the models of every segment.
 
     With ``cutoff`` the run only sees history before that date and uses
-    the backtest grain.
+    the backtest grain.  With ``daily_grain`` the model rows are true
+    store-subgroup-day totals (units summed, not a key) and the horizon
+    fills come from the same daily totals.
     """
     spark = inp.spark
-    key = (spark.sparkContext.applicationId, inp.data_dir, seg, cutoff, params)
+    key = (spark.sparkContext.applicationId, inp.data_dir, seg, cutoff, params, daily_grain)
     with _LOCK:
         if key in _RUNS:
             return _RUNS[key]
     wide = inp.wide
-    if cutoff is None:
+    lines = wide if cutoff is None else wide.where(F.col("date") < F.to_date(F.lit(cutoff)))
+    if daily_grain:
+        g = grain.daily_training_grain(wide, cutoff)
+        history = grain.daily_actuals(lines)
+    elif cutoff is None:
         history = wide
         g = grain.training_grain(wide)
     else:
-        history = wide.where(F.col("date") < F.to_date(F.lit(cutoff)))
+        history = lines
         g = grain.backtest_grain(wide, cutoff)
     for c in seg:
         g = g.where(F.col(c).isNotNull())
@@ -81,7 +88,7 @@ def segment_run(
     residuals = _write(seasonal.price_residuals(filtered, curves, seg), inp.out("runs", tag, "residuals"))
     ok_rows = residuals.where(F.col("segment_status") == "ok")
     stats = _write(fc.standardisation_stats(ok_rows, seg), inp.out("runs", tag, "stats"))
-    keys = GRAIN_KEY_COLUMNS + (["date"] if cutoff else [])
+    keys = [*grain.GRAIN_KEYS, "date"] if daily_grain else GRAIN_KEY_COLUMNS + (["date"] if cutoff else [])
     train = fc.complete_training_rows(fc.model_inputs(ok_rows, stats, seg, training=True), keys)
     train_path = inp.out("runs", tag, "train")
     train.write.mode("overwrite").partitionBy(seg[0]).parquet(train_path)

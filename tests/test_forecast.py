@@ -58,3 +58,19 @@ def test_unseen_level_and_missing_inputs_are_still_scored(spark):
         "loyalty_count", F.lit(None).cast("double"))
     scored = predict_segments(models, model_inputs(odd, stats, seg, training=False), ["row_id"])
     assert scored.where(F.col("prediction").isNotNull()).count() == 10
+
+
+def test_daily_grain_run_learns_from_store_day_totals(spark, sf_small):
+    from retailcast.plans.context import Inputs
+    from retailcast.plans.segments import imputed_rows, score, segment_run
+
+    inp = Inputs(spark, sf_small)
+    run = segment_run(inp, ("subgroup",), params=BoostingParams(max_iter=5), daily_grain=True)
+    keys = ["subgroup", "store_id", "date", "cluster"]
+    assert run.grain.groupBy(*keys).count().where("count > 1").count() == 0
+    assert run.models.models or run.models.failures
+    horizon = inp.horizon.where(F.col("date").isNotNull() & F.col("subgroup").isNotNull())
+    rows = imputed_rows(horizon, run.history, run.curves, ("subgroup",))
+    preds = score(run, rows, ["store_subgroup_date_id"], inp.out("tests", "daily_grain_scoring"))
+    assert preds.where(F.col("prediction").isNull() | F.isnan("prediction")).count() == 0
+    assert preds.count() > 0
