@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from retailcast.functions.calendar import season_code
 from retailcast.operators.grain import CYCLIC
+from retailcast.session import ensure_checkpoint_dir
 
 ONE_HOT = ("store_type", "brand_house", "cluster")
 STANDARDISED = (
@@ -149,6 +150,8 @@ def fit_segment_models(
     ``train`` should be materialised (written or checkpointed): every fit
     re-reads its own segment from it.
     """
+    # tree node ids are checkpointed every few rounds, below the shared folder
+    ensure_checkpoint_dir(train.sparkSession)
     keys = [tuple(r) for r in train.select(*seg).distinct().collect()]
     n_stores = train.select("store_id").distinct().count()
     result = SegmentModels(seg=seg)
