@@ -1,7 +1,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from retailcast.operators.impute import horizon_price_estimate, impute_horizon_features
 from retailcast.operators.seasonal import horizon_curve_price, price_residuals

@@ -1,7 +1,5 @@
 import random
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from retailcast.operators.outliers import (
     approx_store_sales_fences,
