@@ -1,6 +1,5 @@
 import random
 
-
 from retailcast.operators.outliers import (
     approx_store_sales_fences,
     exact_quantiles,
