@@ -44,22 +44,23 @@ def apply_sales_batch(spark: SparkSession, lines: DataFrame, batch_id: str, tabl
     """Merge one batch of raw sale lines into the daily totals table.
 
     The batch's partial totals (already aggregated, so small) are stored
-    under their own batch partition, replaced as a whole when the batch
-    is applied again.
-    The published totals are then recomputed for the dates the batch
-    touches only, from the partials of every batch, and those date
-    partitions are replaced.
+    under ``(month, batch)`` partitions, replaced as a whole when the
+    batch is applied again.  The published totals, partitioned by month,
+    are then recomputed for the months holding the days the batch
+    touches, from those months' partials of every batch, and only those
+    month partitions are replaced.
     """
     partial_dir, totals_dir = table_dir + "/partials", table_dir + "/totals"
-    partial = _totals(_readable(lines)).withColumn("batch", F.lit(batch_id))
-    partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+    month = F.date_format("date", "yyyy-MM")
+    partial = _totals(_readable(lines)).withColumns({"month": month, "batch": F.lit(batch_id)})
+    partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch").parquet(
         partial_dir
     )
     stored = spark.read.schema(partial.schema).parquet(partial_dir)
-    month = F.date_format("date", "yyyy-MM")
-    # one row per month the batch touches: a few dozen at most
-    touched = stored.where(F.col("batch") == batch_id).select(month.alias("month")).distinct()
-    affected = stored.withColumn("month", month).join(F.broadcast(touched), "month")
+    # one row per month the batch touches: a few dozen at most; joining on the
+    # partition column lets Spark read only those months' partials
+    touched = stored.where(F.col("batch") == batch_id).select("month").distinct()
+    affected = stored.join(F.broadcast(touched), "month")
     totals = affected.groupBy("month", *KEYS).agg(
         F.sum("line_count").alias("line_count"), F.sum("quantity").alias("quantity"),
         F.sum("total_sales").alias("total_sales"),
