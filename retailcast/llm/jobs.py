@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.llm import chat, exact_dedup, licences, mixing, packing, toxicity
+from retailcast.llm import chat, exact_dedup, licences, mixing, near_dedup, packing, toxicity
 
 # The one bulk source; all others are picked by hand.
 DOMAINS = {"src0": "bulk"}
@@ -90,3 +90,8 @@ def packed(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed(table(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of every document under 0.8 similarity of two-word shingles."""
+    return near_dedup.near_duplicates(table(spark, data_dir, "documents"), width=2)
