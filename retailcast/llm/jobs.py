@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.llm import chat, exact_dedup, licences, mixing, near_dedup, packing, toxicity
+from retailcast.llm import (
+    chat, exact_dedup, licences, line_dedup, mixing, near_dedup, packing, top_vectors, toxicity,
+)
 
 # The one bulk source; all others are picked by hand.
 DOMAINS = {"src0": "bulk"}
@@ -95,3 +97,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of every document under 0.8 similarity of two-word shingles."""
     return near_dedup.near_duplicates(table(spark, data_dir, "documents"), width=2)
+
+
+def repeated_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that repeats across the documents, and which occurrence stays."""
+    found = line_dedup.repeated_lines(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "line", "class_id", "class_size", "kept")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others."""
+    return top_vectors.top_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
