@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from retailcast.llm.clusters import confirmed_links, connected_components
 from retailcast.llm.shingles import jaccard_links, shingle_sets
 from retailcast.llm.staging import staged
-from retailcast.llm.words import in_parts, mix
+from retailcast.llm.words import in_parts, mix, slices
 
 POSITIONS = 128
 # 25 bands of 5 miss a pair of similarity 0.8 once in 20,000 times.
@@ -112,9 +112,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
 
     # Confirm on the full sets, one text for each node.
     def full_sets(texts: pa.Array) -> pa.Array:
-        hashes, first = shingle_sets(texts, width)
-        sets = [hashes[a:b].tobytes() for a, b in zip(first, first[1:])]
-        return pa.StructArray.from_arrays([pa.array(_set_ids(hashes, first)), pa.array(sets, pa.binary())], ["id", "payload"])
+        ids, sets = [], []
+        for start, length in slices(texts):
+            hashes, first = shingle_sets(texts.slice(start, length), width)
+            ids.extend(_set_ids(hashes, first))
+            sets.extend(hashes[a:b].tobytes() for a, b in zip(first, first[1:]))
+        return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["id", "payload"])
 
     wanted = staged(groups.join(nodes.select("node", F.col("key").alias("node_key")), "node"))
     texts = rows.join(wanted, F.col("key").eqNullSafe(F.col("node_key")))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailcast.llm.words import PUNCTUATION, find_words
+from retailcast.llm.words import PUNCTUATION, find_words, slices
 
 # Terms for groups of people, each beside the one it is swapped with.
 IDENTITY_PAIRS = (
@@ -54,8 +54,11 @@ def _of_terms() -> tuple[list[np.ndarray], dict[int, int]]:
 
 def _distinct(texts: pa.Array) -> pa.Array:
     """The distinct buckets of each text."""
-    number, bucket, _ = features(texts)
-    keys = np.unique(number * BUCKETS + bucket)
+    found = []
+    for start, length in slices(texts):
+        number, bucket, _ = features(texts.slice(start, length))
+        found.append(np.unique((start + number) * BUCKETS + bucket))
+    keys = np.concatenate(found) if found else np.zeros(0, np.int64)
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) * BUCKETS)
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array((keys % BUCKETS).astype(np.int32)))
 
@@ -132,9 +135,8 @@ def with_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text", name
     def score(texts: pa.Array) -> pa.Array:
         w = model.value
         out = []
-        size = max(1, (2 << 20) * len(texts) // max(1, texts.nbytes))
-        for at in range(0, len(texts), size):
-            part = texts.slice(at, size)
+        for start, length in slices(texts):
+            part = texts.slice(start, length)
             number, bucket, _ = features(part)
             hit = w[bucket] != 0
             keys = np.unique(number[hit] * BUCKETS + bucket[hit])

@@ -121,14 +121,18 @@ def find_words(column: pa.Array, separators: np.ndarray) -> Words:
     return Words(data, hashes, start, end, hashes.of(start, end), np.searchsorted(start, offsets))
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], text: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slice record batches so that a slice holds about ``limit`` bytes of text, or one longer text."""
+def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
+    """(start, length) of runs of texts with about ``limit`` bytes, or one longer text."""
+    _, offsets = text_bytes(texts)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
+        yield at, to - at
+        at = to
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Record batches cut so that the arrays made from a part stay small."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        _, offsets = text_bytes(batch.column(text))
-        at = 0
-        while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
-            yield batch.slice(at, to - at)
-            at = to
+        for start, length in slices(batch.column(text)):
+            yield batch.slice(start, length)
