@@ -35,8 +35,8 @@ def _merge(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, bytes
     return zlib.compress(merged[0].tobytes(), 1), zlib.compress(merged[1].tobytes(), 1)
 
 
-def repeated_filter(rows: DataFrame, column: str, bits: int = FILTER_BITS) -> bytes | None:
-    """A Bloom filter, compressed, that holds every value of a long column that occurs twice."""
+def bloom_filters(rows: DataFrame, column: str, bits: int = FILTER_BITS) -> tuple[bytes, bytes]:
+    """Two compressed Bloom filters: of all values of a long column, and of those that occur twice."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
@@ -52,7 +52,17 @@ def repeated_filter(rows: DataFrame, column: str, bits: int = FILTER_BITS) -> by
 
     filters = rows.select(column).mapInArrow(fill, "seen binary, twice binary").rdd.map(lambda r: (bytes(r[0]), bytes(r[1])))
     empty = zlib.compress(bytes(bits // 8), 1)
-    return filters.treeAggregate((empty, empty), _merge, _merge, depth=3)[1]
+    return filters.treeAggregate((empty, empty), _merge, _merge, depth=3)
+
+
+def possibly_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values an unpacked filter may hold; it never misses one."""
+    slots = _slots(values, len(known) * 8)
+    return (known[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).all(axis=0)
+
+
+def unpacked(bloom: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(bloom), np.uint8)
 
 
 def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", bits: int = FILTER_BITS) -> DataFrame:
@@ -68,13 +78,12 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", b
         F.sha2(F.coalesce(docs[text].cast("string"), F.lit("")), 256).alias("text_sha256"),
         F.monotonically_increasing_id().alias("row"),
     )).withColumn("hash", F.xxhash64("text_sha256"))
-    twice = spark.sparkContext.broadcast(repeated_filter(rows, "hash", bits))
+    twice = spark.sparkContext.broadcast(bloom_filters(rows, "hash", bits)[1])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.frombuffer(zlib.decompress(twice.value), np.uint8)
+        known = unpacked(twice.value)
         for batch in batches:
-            slots = _slots(batch.column("hash").to_numpy(), bits)
-            hit = (known[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).all(axis=0)
+            hit = possibly_in(batch.column("hash").to_numpy(), known)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hit)], [*batch.schema.names, "maybe"])
 
     kind = rows.schema["id"].dataType.simpleString()

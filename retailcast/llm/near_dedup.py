@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.llm.clusters import confirmed_links, connected_components
+from retailcast.llm.exact_dedup import bloom_filters, possibly_in, unpacked
 from retailcast.llm.shingles import jaccard_links, shingle_sets
 from retailcast.llm.staging import staged
 from retailcast.llm.words import in_parts, mix, slices
@@ -120,10 +121,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
         return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["id", "payload"])
 
     wanted = staged(groups.join(nodes.select("node", F.col("key").alias("node_key")), "node"))
-    texts = rows.join(wanted, F.col("key").eqNullSafe(F.col("node_key")))
+    # A filter of the wanted keys spares most texts the shuffle of this join.
+    bloom = docs.sparkSession.sparkContext.broadcast(bloom_filters(wanted.select(F.xxhash64("node_key").alias("hash")), "hash")[0])
+
+    def is_wanted(hashes: pa.Array) -> pa.Array:
+        return pa.array(possibly_in(hashes.to_numpy(zero_copy_only=False), unpacked(bloom.value)))
+
+    found = rows.where(F.arrow_udf(is_wanted, "boolean")(F.xxhash64("key")))
+    texts = found.join(wanted, F.col("key").eqNullSafe(F.col("node_key")))
     members = texts.withColumn("set", F.arrow_udf(full_sets, "id long, payload binary")("text")).where("set.id = node")
     members = members.select(F.col("component").alias("group"), "node", F.col("set.payload").alias("payload"))
-    links = confirmed_links(members, partial(jaccard_links, percent=percent))
+    links = confirmed_links(staged(members), partial(jaccard_links, percent=percent))
     components = staged(connected_components(links))
 
     placed = sketches.select("key", "n_shingles", "node").join(components, "node", "left")
@@ -133,3 +141,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     found = placed.join(smallest, "component", "left").withColumn("component_id", F.when(alone, F.col("key")).otherwise(F.col("component_id")))
     return found.select(
         F.col("key").alias(key), "n_shingles", "component_id", F.col("key").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each group of near copies, all columns as they are.
+
+    Documents without words, and those with a null key, stay.
+    """
+    dropped = near_duplicates(docs, width, percent, text, key).where("not kept").select(F.col(key).alias("dropped_key")).distinct()
+    return docs.join(staged(dropped), docs[key] == F.col("dropped_key"), "left_anti")
