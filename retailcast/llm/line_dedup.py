@@ -14,10 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.llm.clusters import confirmed_links, connected_components, spanning_links
+from retailcast.llm.exact_dedup import bloom_filters, possibly_in, unpacked
 from retailcast.llm.staging import staged
 from retailcast.llm.words import ByteHashes, in_parts, mix, text_bytes
 
@@ -56,33 +58,54 @@ def within(a: Sequence[int], b: Sequence[int], edits: int = EDITS) -> bool:
     return bool(reached[-1] >> len(a) - len(b) + edits & 1)
 
 
-def within_many(a: np.ndarray, lines: np.ndarray, lengths: np.ndarray, edits: int = EDITS) -> np.ndarray:
-    """``within`` of one line and many, the rows of a zero-padded matrix; stops once none can match."""
-    band = np.uint32((1 << 2 * edits + 1) - 1)
-    found = np.zeros(len(lines), bool)
-    alive = np.flatnonzero(np.abs(lengths - len(a)) <= edits)
-    reached = [np.full(len(alive), ((1 << d + 1) - 1) << edits & int(band), np.uint32) for d in range(edits + 1)]
-    padded = np.concatenate([np.zeros(edits, a.dtype), a, np.zeros(2 * edits + 1, a.dtype)])
-    for j in range(len(a) + edits + 1):
-        ended = lengths[alive] == j
-        if ended.any():
-            at = (len(a) - j + edits) if 0 <= len(a) - j + edits <= 2 * edits else None
-            if at is not None:
-                found[alive[ended]] = reached[-1][ended] >> np.uint32(at) & 1 > 0
-        going = ~ended & (reached[-1] > 0)
-        alive, reached = alive[going], [r[going] for r in reached]
-        if not len(alive) or j >= lines.shape[1]:
-            break
-        char = lines[alive, j]
-        match = np.zeros(len(alive), np.uint32)
-        for t in range(2 * edits + 1):
-            if 0 <= j + 1 - edits + t - 1 < len(a):
-                match |= (char == padded[j + t]).astype(np.uint32) << np.uint32(t)
-        new = [reached[0] & match]
-        for d in range(1, edits + 1):
-            new.append((reached[d] & match | reached[d - 1] | reached[d - 1] >> np.uint32(1) | new[d - 1] << np.uint32(1)) & band)
-        reached = new
-    return found
+class LineTable:
+    """Lines as rows of two matrices, one flush left and one flush right, to compare one line with many."""
+
+    def __init__(self, lines: list[np.ndarray]):
+        self.lines = lines
+        self.lengths = np.array([len(x) for x in lines])
+        width = self.lengths.max()
+        self.left = np.zeros((len(lines), width), np.uint32)
+        self.right = np.zeros((len(lines), width), np.uint32)
+        for i, line in enumerate(lines):
+            self.left[i, :len(line)] = line
+            self.right[i, width - len(line):] = line
+
+    def within(self, i: int, others: np.ndarray, edits: int = EDITS) -> np.ndarray:
+        """``within`` of line i and each of ``others``, all columns at once, until none can match."""
+        band = np.uint32((1 << 2 * edits + 1) - 1)
+        line, size = self.left[i], self.lengths[i]
+        found = np.zeros(len(others), bool)
+        alive = np.flatnonzero(np.abs(self.lengths[others] - size) <= edits)
+        rows = others[alive]
+        common = np.minimum(self.lengths[rows], size)
+        # Skip what both begin and end with.
+        same = np.cumprod(self.left[rows] == line, axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64)
+        head = np.minimum(same, common)
+        same = np.cumprod((self.right[rows] == self.right[i])[:, ::-1], axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64)
+        tail = np.minimum(same, common - head)
+        own, other = size - head - tail, self.lengths[rows] - head - tail
+        reached = [np.full(len(alive), ((1 << d + 1) - 1) << edits & int(band), np.uint32) for d in range(edits + 1)]
+        j = 0
+        while len(alive):
+            ended = other == j
+            last = (own - other + edits)[ended].astype(np.uint32)
+            found[alive[ended]] = reached[-1][ended] >> last & 1 > 0
+            going = ~ended & (reached[-1] > 0)
+            alive, rows, head, own, other = (x[going] for x in (alive, rows, head, own, other))
+            reached = [r[going] for r in reached]
+            char = self.left[rows, head + j]
+            match = np.zeros(len(alive), np.uint32)
+            for t in range(2 * edits + 1):
+                at = j - edits + t
+                inside = (at >= 0) & (at < own)
+                match |= (inside & (line[np.where(inside, head + at, 0)] == char)).astype(np.uint32) << np.uint32(t)
+            new = [reached[0] & match]
+            for d in range(1, edits + 1):
+                new.append((reached[d] & match | reached[d - 1] | reached[d - 1] >> np.uint32(1) | new[d - 1] << np.uint32(1)) & band)
+            reached = new
+            j += 1
+        return found
 
 
 def edit_links(payloads: list[bytes]) -> list[tuple[int, int]]:
@@ -91,11 +114,7 @@ def edit_links(payloads: list[bytes]) -> list[tuple[int, int]]:
     if len(lines) <= 4:
         plain = [x.tolist() for x in lines]
         return spanning_links(len(lines), lambda i, others: np.array([within(plain[i], plain[j]) for j in others]))
-    lengths = np.array([len(x) for x in lines])
-    matrix = np.zeros((len(lines), lengths.max()), np.uint32)
-    for row, line in zip(matrix, lines):
-        row[:len(line)] = line
-    return spanning_links(len(lines), lambda i, others: within_many(lines[i], matrix[others], lengths[others]))
+    return spanning_links(len(lines), LineTable(lines).within)
 
 
 class Lines:
@@ -126,10 +145,13 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "row", "line", "node", "chars"])
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the lines that a filter of wanted nodes may hold."""
+    known = unpacked(wanted.value)
     for part in in_parts(batches, "text"):
         lines = Lines(part.column("text"))
         _, first = np.unique(lines.node, return_index=True)
+        first = first[possibly_in(lines.node[first], known)]
         texts = [lines.chars[a:b].tobytes().decode("utf-32-le") for a, b in zip(lines.start[first], lines.end[first])]
         yield pa.RecordBatch.from_arrays([pa.array(lines.node[first]), pa.array(texts, pa.string())], ["node", "line"])
 
@@ -205,10 +227,11 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     keys = rows.select("text").mapInArrow(_segment_keys, "group long, place byte, node long")
     sorted_keys = keys.repartition("group").sortWithinPartitions("group", "place", "node")
     meetings = staged(sorted_keys.mapInArrow(_meetings, "group long, node long"))
-    lines = rows.select("text").mapInArrow(_texts, "node long, line string").join(meetings.select("node").distinct(), "node", "left_semi")
+    wanted = docs.sparkSession.sparkContext.broadcast(bloom_filters(meetings, "node")[0])
+    lines = rows.select("text").mapInArrow(partial(_texts, wanted), "node long, line string")
     lines = lines.groupBy("node").agg(F.first("line").alias("line"))
     members = meetings.distinct().join(lines, "node").select("group", "node", F.col("line").cast("binary").alias("payload"))
-    classes = staged(connected_components(confirmed_links(members, edit_links)))
+    classes = staged(connected_components(confirmed_links(staged(members), edit_links)))
 
     placed = occurrences.join(classes, "node", "left").withColumn("class_id", F.coalesce("component", "node"))
     first = F.min(F.struct("key", "row", "line")).alias("first")

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from retailcast.llm.line_dedup import repeated_lines, within, within_many, without_repeated_lines
+from retailcast.llm.line_dedup import LineTable, repeated_lines, within, without_repeated_lines
 from tests.llm.test_near_dedup import _components
 
 
@@ -24,10 +24,8 @@ WORDS = st.lists(st.integers(1, 3), max_size=9)
 def test_band_equals_the_full_table(a, others, edits):
     want = [_distance(a, b) <= edits for b in others]
     assert [within(a, b, edits) for b in others] == want
-    matrix = np.zeros((len(others), 9), np.uint32)
-    for row, b in zip(matrix, others):
-        row[:len(b)] = b
-    assert list(within_many(np.array(a, np.uint32), matrix, np.array([len(b) for b in others]), edits)) == want
+    table = LineTable([np.array(x, np.uint32) for x in [a, *others]])
+    assert list(table.within(0, np.arange(1, len(others) + 1), edits)) == want
 
 
 def _documents():
