@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcast.llm import (
-    chat, exact_dedup, licences, line_dedup, mixing, near_dedup, packing, top_vectors, toxicity,
+    chat, exact_dedup, licences, line_dedup, mixing, near_dedup, packing, passages, top_vectors, toxicity,
 )
 
 # The one bulk source; all others are picked by hand.
@@ -108,3 +108,8 @@ def repeated_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth embedding with all others."""
     return top_vectors.top_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of documents that also stand in other documents."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))
