@@ -16,6 +16,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from retailcast.llm.staging import in_small_batches
+
 # Phrase -> label.  A phrase counts where its words stand one after the other.
 MENTIONS = {
     "gnu general public license": "gpl",
@@ -168,7 +170,7 @@ def scan_licences(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     rows are scanned each on its own; other columns are ignored.  No data
     moves between tasks, and a task holds one batch of texts.
     """
-    rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
+    rows = in_small_batches(docs).select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     key_type = rows.schema["key"].dataType.simpleString()
     names = [x.split()[0] for x in RESULT.split(", ")]
     kinds = [{"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "double": pa.float64()}[x.split()[1]]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from retailcast.llm.clusters import confirmed_links, connected_components, spanning_links
 from retailcast.llm.exact_dedup import bloom_filters, possibly_in, unpacked
-from retailcast.llm.staging import staged
+from retailcast.llm.staging import in_small_batches, staged
 from retailcast.llm.words import ByteHashes, in_parts, mix, text_bytes
 
 EDITS = 2
@@ -221,7 +221,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     Lines end at a line feed.  Those of fewer than 30 characters, null and
     empty texts give no rows.  Equal rows keep the same lines.
     """
-    rows = docs.select(docs[key].alias("key"), _row(docs, text, key).alias("row"), docs[text].cast("string").alias("text"))
+    rows = in_small_batches(docs).select(docs[key].alias("key"), _row(docs, text, key).alias("row"), docs[text].cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     occurrences = staged(rows.mapInArrow(_occurrences, f"key {kind}, row long, line int, node long, chars int"))
     keys = rows.select("text").mapInArrow(_segment_keys, "group long, place byte, node long")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from retailcast.llm.clusters import confirmed_links, connected_components
 from retailcast.llm.exact_dedup import bloom_filters, possibly_in, unpacked
 from retailcast.llm.shingles import jaccard_links, shingle_sets
-from retailcast.llm.staging import staged
+from retailcast.llm.staging import in_small_batches, staged
 from retailcast.llm.words import in_parts, mix, slices
 
 POSITIONS = 128
@@ -88,7 +88,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     copies are never compared.  Rows that repeat a kept key are kept too.
     A null key is the component's id only if there is no other.
     """
-    rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
+    rows = in_small_batches(docs).select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     sketches = staged(rows.mapInArrow(
         partial(_sketches, width), f"key {kind}, n_shingles long, node long, bands array<long>, signature binary"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from retailcast.llm.staging import in_small_batches
 from retailcast.llm.tokens import Encoder
 from retailcast.llm.words import in_parts
 
@@ -123,5 +124,5 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, text: str
         packer.close()
         yield from finished()
 
-    rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
+    rows = in_small_batches(docs).select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     return rows.mapInArrow(run, f"key {kind}, {PIECE}").withColumnRenamed("key", key)

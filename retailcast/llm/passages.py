@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from retailcast.llm.clusters import confirmed_links, connected_components, spanning_links
 from retailcast.llm.shingles import shingle_hashes
-from retailcast.llm.staging import staged
+from retailcast.llm.staging import in_small_batches, staged
 from retailcast.llm.words import WHITE_SPACE, ByteHashes, find_words, in_parts, mix
 
 PARAGRAPH, WIDTH, HALF = 50, 5, 25
@@ -111,7 +111,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
     names the component, and ``kept`` marks the document with its smallest
     key.  Shorter, null and empty texts give no rows, and equal rows count as one.
     """
-    rows = docs.select(
+    rows = in_small_batches(docs).select(
         docs[key].alias("key"), F.xxhash64(docs[key], docs[text].cast("string")).alias("row"), docs[text].cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     keys = staged(rows.select("row", "text").mapInArrow(_keys, "row long, group long"))

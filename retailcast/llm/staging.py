@@ -9,6 +9,15 @@ from pyspark.sql import DataFrame
 from retailcast.session import ensure_checkpoint_dir, shared_dir
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df`` as it is, after bounding by bytes what its session sends to Python at a time.
+
+    Texts can be long, so a bound in rows alone lets a batch outgrow a worker's memory.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return df
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
 

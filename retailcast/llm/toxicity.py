@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailcast.llm.staging import in_small_batches
 from retailcast.llm.words import PUNCTUATION, find_words, slices
 
 # Terms for groups of people, each beside the one it is swapped with.
@@ -77,7 +78,7 @@ def train_toxicity(
     known = labels.where(labels[label].isNotNull() & labels[key].isNotNull()).groupBy(labels[key].alias("key")).agg(
         F.max(labels[label].cast("int")).alias("label"))
     sample = known.orderBy(F.xxhash64("key"), "key").limit(sample_rows)
-    rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text")).join(F.broadcast(sample), "key")
+    rows = in_small_batches(docs).select(docs[key].alias("key"), docs[text].cast("string").alias("text")).join(F.broadcast(sample), "key")
     extract = F.arrow_udf(_distinct, "array<int>")
     found = rows.select("label", extract("text").alias("buckets")).toArrow().combine_chunks()
     y = found.column("label").to_numpy().astype(float)
@@ -88,8 +89,8 @@ def train_toxicity(
         return weights
     lists = found.column("buckets").combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    bucket = lists.flatten().to_numpy().astype(np.int64)
-    row = np.repeat(np.arange(len(y)), np.diff(lists.offsets.to_numpy()))
+    bucket = lists.flatten().to_numpy()
+    row = np.repeat(np.arange(len(y), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
 
     # Keep the buckets whose share of toxic documents differs most from the average.
     seen = np.bincount(bucket, minlength=BUCKETS)
@@ -143,4 +144,4 @@ def with_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text", name
             out.append(np.bincount(keys // BUCKETS, weights=w[keys % BUCKETS], minlength=len(part)) + w[-1])
         return pa.array(1 / (1 + np.exp(-np.concatenate(out))) if out else [], pa.float64())
 
-    return docs.withColumn(name, F.arrow_udf(score, "double")(docs[text].cast("string")))
+    return in_small_batches(docs).withColumn(name, F.arrow_udf(score, "double")(docs[text].cast("string")))
