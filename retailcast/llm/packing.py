@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from retailcast.llm.staging import in_small_batches
-from retailcast.llm.tokens import Encoder
+from retailcast.llm.tokens import encoder_for
 from retailcast.llm.words import in_parts
 
 END_OF_TEXT = 1
@@ -96,7 +96,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, text: str
     kind = docs.select(key).schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(ranks_file), Packer(size)
+        encoder, packer = encoder_for(ranks_file), Packer(size)
         sequence = TaskContext.get().partitionId() << 40
         key_type = None
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from retailcast.llm.words import WHITE_SPACE, ByteHashes, text_bytes
 
 # The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_PIECES = 1 << 20
+MOST_PIECES = 1 << 18
 
 
 class Encoder:
@@ -66,3 +67,9 @@ class Encoder:
         ends = np.cumsum(length)
         ids = self.pool[np.repeat(self.at[slot] - (ends - length), length) + np.arange(ends[-1])]
         return ids, np.append(0, ends)[np.searchsorted(start, offsets)]
+
+
+@lru_cache(maxsize=1)
+def encoder_for(ranks_file: str) -> Encoder:
+    """The encoder that all tasks of a worker process share."""
+    return Encoder(ranks_file)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 16
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
