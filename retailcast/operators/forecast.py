@@ -57,6 +57,9 @@ class BoostingParams:
     min_bins: int = 32
 
 
+NO_LEVEL = "(none)"
+
+
 @dataclass
 class SegmentModels:
     """Fitted pipeline per segment key, and the error of each failed fit."""
@@ -85,7 +88,8 @@ def model_inputs(rows: DataFrame, stats: DataFrame, seg: tuple[str, ...], traini
     Scoring rows with a missing standardised input get the training mean
     (0 after standardising), since trees cannot route missing values.
     """
-    out = rows.join(stats, list(seg))
+    # A missing level is a level of its own; only unseen ones are all zeros.
+    out = rows.join(stats, list(seg)).fillna(NO_LEVEL, subset=list(ONE_HOT))
     z = {f"z_{c}": _z(c) for c in STANDARDISED}
     out = out.withColumns(z).withColumn("season_code", season_code(F.col("estacion")))
     if not training:
@@ -114,7 +118,7 @@ def _pipeline(params: BoostingParams, n_stores: int) -> Pipeline:
     ]
     encoder = OneHotEncoder(
         inputCols=[f"_ix_{c}" for c in ONE_HOT], outputCols=[f"_oh_{c}" for c in ONE_HOT],
-        dropLast=True, handleInvalid="keep",
+        dropLast=True,  # the last code stands for unseen levels
     )
     assembler = VectorAssembler(
         inputCols=[*[f"_oh_{c}" for c in ONE_HOT], "season_code", *[f"z_{c}" for c in STANDARDISED],
@@ -167,7 +171,7 @@ def fit_segment_models(
                 result.models[key] = model
         except Exception as exc:  # a failing segment must not stop the others
             with lock:
-                result.failures[key] = f"{type(exc).__name__}: {str(exc)[:200]}"
+                result.failures[key] = f"{type(exc).__name__}: {exc}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(fit, keys))

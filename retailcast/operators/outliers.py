@@ -108,9 +108,8 @@ def store_sales_fences(
     return _with_bounds(q, group, k)
 
 
-# Groups up to this size are ranked exactly in one task; larger groups
-# use a mergeable sketch whose rank error stays well inside 1 % of n.
-SMALL_GROUP_MAX = 5_000
+# Even steps at which one sketch reads a group's distribution, and the sketch's accuracy.
+SKETCH_STEPS = 400
 SKETCH_ACCURACY = 10_000
 
 
@@ -119,33 +118,24 @@ def approx_store_sales_fences(
     seg: tuple[str, ...] = ("subgroup",),
     field: str = "total_sales",
     k: float = IQR_MULTIPLIER,
-    small_group_max: int = SMALL_GROUP_MAX,
     accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """Fences whose quartiles are within a rank error of 1 % of the group size.
 
-    Large groups use ``percentile_approx`` (partial aggregation, no group
-    is ever gathered); small groups, where 1 % is less than one position,
-    are ranked exactly with a window bounded by ``small_group_max`` rows.
+    One ``percentile_approx`` per group, whatever its size, gives the values
+    at even steps; the step in the middle of the wanted position is taken.
+    Aggregation is partial, so no group is ever gathered.
     """
     group = [*seg, "store_id"]
-    vals = _values(grain, group, field)
-    sketch = vals.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.percentile_approx("_v", F.array(F.lit(0.25), F.lit(0.75)), accuracy).alias("_pq"),
-    )
-    big = sketch.where(F.col("n_values") > small_group_max).select(
-        *group, "n_values", F.col("_pq")[0].alias("q1"), F.col("_pq")[1].alias("q3")
-    )
-    small_keys = sketch.where(F.col("n_values") <= small_group_max).select(*group, "n_values")
-    small_vals = vals.join(small_keys, group)
-    w = Window.partitionBy(*group).orderBy("_v")
-    ranked = small_vals.withColumn("_rank", F.row_number().over(w) - 1)
-    small = ranked.groupBy(*group, "n_values").agg(
-        F.max(F.when(F.col("_rank") == _position(F.col("n_values"), 0.25), F.col("_v"))).alias("q1"),
-        F.max(F.when(F.col("_rank") == _position(F.col("n_values"), 0.75), F.col("_v"))).alias("q3"),
-    )
-    return _with_bounds(big.unionByName(small), group, k)
+    steps = F.array(*[F.lit(i / SKETCH_STEPS) for i in range(SKETCH_STEPS + 1)])
+    sketch = _values(grain, group, field).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_values"), F.percentile_approx("_v", steps, accuracy).alias("_at"))
+
+    def quartile(q: float) -> F.Column:
+        middle = (_position(F.col("n_values"), q) + 0.5) / F.col("n_values")
+        return F.get("_at", F.round(middle * SKETCH_STEPS).cast("int"))
+
+    return _with_bounds(sketch.select(*group, "n_values", quartile(0.25).alias("q1"), quartile(0.75).alias("q3")), group, k)
 
 
 def filter_outliers(

@@ -144,7 +144,7 @@ def store_date_parse_report(stores: DataFrame) -> DataFrame:
 
 
 def _norm(c) -> F.Column:
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def customer_city_mismatches(customers: DataFrame, stores: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,16 +54,21 @@ def segment_run(
     cutoff: str | None = None,
     params: fc.BoostingParams = fc.BoostingParams(),
     daily_grain: bool = False,
+    complete_rows: bool = False,
+    wanted: DataFrame | None = None,
 ) -> SegmentRun:
     """Build (or reuse) the models of every segment.
 
     With ``cutoff`` the run only sees history before that date and uses
     the backtest grain.  With ``daily_grain`` the model rows are true
     store-subgroup-day totals (units summed, not a key) and the horizon
-    fills come from the same daily totals.
+    fills come from the same daily totals.  With ``complete_rows`` training
+    rows that miss any value are dropped before residuals are taken, so one
+    missing price does not rule out its segment.  ``wanted`` holds the keys
+    of the segments to fit; all are fitted without it.
     """
     spark = inp.spark
-    key = (spark.sparkContext.applicationId, inp.data_dir, seg, cutoff, params, daily_grain)
+    key = (spark.sparkContext.applicationId, inp.data_dir, seg, cutoff, params, daily_grain, complete_rows, wanted is None)
     with _LOCK:
         if key in _RUNS:
             return _RUNS[key]
@@ -79,11 +85,15 @@ def segment_run(
         g = grain.backtest_grain(wide, cutoff)
     for c in seg:
         g = g.where(F.col(c).isNotNull())
+    if wanted is not None:
+        g = g.join(wanted.select(*seg).distinct(), list(seg), "left_semi")
     fences = outliers.store_sales_fences(g, seg)
     filtered = outliers.filter_outliers(g, fences, seg)
+    if complete_rows:
+        filtered = filtered.dropna()
     curves = seasonal.fit_seasonal_curves(grain.segment_daily_series(history, seg), seg)
     digest = hashlib.sha1(repr(params).encode()).hexdigest()[:8]
-    tag = "_".join(seg) + ("_before_" + cutoff if cutoff else "_all") + "_" + digest
+    tag = "_".join(seg) + ("_before_" + cutoff if cutoff else "_all") + "_" + digest + "_" + uuid.uuid4().hex[:12]
     curves = _write(curves, inp.out("runs", tag, "curves"))
     residuals = _write(seasonal.price_residuals(filtered, curves, seg), inp.out("runs", tag, "residuals"))
     ok_rows = residuals.where(F.col("segment_status") == "ok")

@@ -53,7 +53,7 @@ def test_approximate_fences_within_rank_error(spark):
     rnd = random.Random(3)
     groups = {("a", "big"): [rnd.gauss(0, 1) for _ in range(12000)], ("a", "small"): [1, 2, 3, 4]}
     g = _grain(spark, groups)
-    res = {r.store_id: r for r in approx_store_sales_fences(g, small_group_max=1000).collect()}
+    res = {r.store_id: r for r in approx_store_sales_fences(g).collect()}
     assert (res["small"].q1, res["small"].q3) == (2.0, 3.0)
     s = sorted(groups[("a", "big")])
     n = len(s)

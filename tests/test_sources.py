@@ -51,3 +51,13 @@ def test_csv_output_keeps_order_across_part_files(spark):
         assert lines[0] == "name,order"
         seen += [int(line.split(",")[1]) for line in lines[1:]]
     assert seen == list(range(500))
+
+
+def test_positions_follow_file_names_over_files_of_unequal_size(spark, tmp_path):
+    sizes = {"a": 20, "b": 3000, "c": 70}
+    first = 0
+    for name, n in sizes.items():
+        spark.range(first, first + n).coalesce(1).write.parquet(str(tmp_path / "parts" / f"part={name}"))
+        first += n
+    df = spark.read.parquet(str(tmp_path / "parts")).select("id")
+    assert all(r.pos == r.id + 1 for r in with_row_position(df, "pos").collect())
