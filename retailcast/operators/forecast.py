@@ -112,10 +112,10 @@ def complete_training_rows(train: DataFrame, key_cols: list[str]) -> DataFrame:
 
 
 def _pipeline(params: BoostingParams, n_stores: int) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"_ix_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in (*ONE_HOT, "store_id")
-    ]
+    levels = [*ONE_HOT, "store_id"]
+    indexer = StringIndexer(  # one pass over the rows for all columns
+        inputCols=levels, outputCols=[f"_ix_{c}" for c in levels], handleInvalid="keep", stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"_ix_{c}" for c in ONE_HOT], outputCols=[f"_oh_{c}" for c in ONE_HOT],
         dropLast=True,  # the last code stands for unseen levels
@@ -133,7 +133,7 @@ def _pipeline(params: BoostingParams, n_stores: int) -> Pipeline:
         validationIndicatorCol="_is_valid", validationTol=params.validation_tol,
         maxBins=max(params.min_bins, n_stores + 2), cacheNodeIds=True, checkpointInterval=10,
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
 
 def _seg_filter(seg: tuple[str, ...], key: tuple) -> F.Column:
@@ -156,15 +156,16 @@ def fit_segment_models(
     """
     # tree node ids are checkpointed every few rounds, below the shared folder
     ensure_checkpoint_dir(train.sparkSession)
-    keys = [tuple(r) for r in train.select(*seg).distinct().collect()]
-    n_stores = train.select("store_id").distinct().count()
+    sizes = train.groupBy(*seg).agg(F.count_distinct("store_id"), F.count_if(~F.col("_is_valid"))).collect()
     result = SegmentModels(seg=seg)
     lock = threading.Lock()
 
-    def fit(key: tuple) -> None:
+    def fit(size: tuple) -> None:
+        *key, n_stores, fit_rows = size
+        key = tuple(key)
         part = train.where(_seg_filter(seg, key))
         try:
-            if part.where(~F.col("_is_valid")).limit(1).count() == 0:
+            if not fit_rows:
                 raise ValueError("no training rows outside the validation share")
             model = _pipeline(params, n_stores).fit(part)
             with lock:
@@ -174,7 +175,7 @@ def fit_segment_models(
                 result.failures[key] = f"{type(exc).__name__}: {exc}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(fit, keys))
+        list(pool.map(fit, sizes))
     return result
 
 

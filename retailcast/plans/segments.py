@@ -100,9 +100,7 @@ def segment_run(
     stats = _write(fc.standardisation_stats(ok_rows, seg), inp.out("runs", tag, "stats"))
     keys = [*grain.GRAIN_KEYS, "date"] if daily_grain else GRAIN_KEY_COLUMNS + (["date"] if cutoff else [])
     train = fc.complete_training_rows(fc.model_inputs(ok_rows, stats, seg, training=True), keys)
-    train_path = inp.out("runs", tag, "train")
-    train.write.mode("overwrite").partitionBy(seg[0]).parquet(train_path)
-    train = spark.read.schema(train.schema).parquet(train_path)
+    train = _write_by_segment(train, seg, inp.out("runs", tag, "train"))
     models = fc.fit_segment_models(train, seg, params)
     run = SegmentRun(seg, history, g, filtered, curves, residuals, stats, train, models)
     with _LOCK:
@@ -115,6 +113,12 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _write_by_segment(df: DataFrame, seg: tuple[str, ...], path: str) -> DataFrame:
+    """Write one folder per segment: a small one as a single file, a large one as several."""
+    df.hint("rebalance", *[F.col(c) for c in seg]).write.mode("overwrite").partitionBy(*seg).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def imputed_rows(
     rows: DataFrame,
     history: DataFrame,
@@ -152,12 +156,11 @@ def imputed_rows(
 def score(run: SegmentRun, rows: DataFrame, keep: list[str], path: str) -> DataFrame:
     """Model predictions for ``rows`` (which carry the segment keys and raw inputs).
 
-    The standardised inputs are written to ``path`` (partitioned by the
-    first segment key) first, so each segment's model scores a pruned
+    The standardised inputs are written to ``path`` (partitioned by
+    segment) first, so each segment's model scores a pruned
     scan instead of re-running the plan that produced the rows.
     """
     inputs = fc.model_inputs(rows, run.stats, run.seg, training=False)
     inputs = inputs.select(*{*keep, *run.seg, *fc.MODEL_INPUT_COLUMNS})
-    inputs.write.mode("overwrite").partitionBy(run.seg[0]).parquet(path)
-    stored = rows.sparkSession.read.schema(inputs.schema).parquet(path)
+    stored = _write_by_segment(inputs, run.seg, path)
     return fc.predict_segments(run.models, stored, keep)
