@@ -28,8 +28,10 @@ def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
     return np.stack([h % half, half + (h >> np.uint64(32)) % half]).astype(np.int64)
 
 
-def _merge(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
-    """Filters of two sets of rows as one: what both have seen was seen before."""
+def _merge(a: tuple[bytes, bytes] | None, b: tuple[bytes, bytes] | None) -> tuple[bytes, bytes] | None:
+    """Filters of two sets of rows as one: what both have seen was seen before.  None stands for no rows."""
+    if a is None or b is None:
+        return a or b
     seen_a, twice_a, seen_b, twice_b = (np.frombuffer(zlib.decompress(x), np.uint8) for x in (*a, *b))
     merged = seen_a | seen_b, twice_a | twice_b | (seen_a & seen_b)
     return zlib.compress(merged[0].tobytes(), 1), zlib.compress(merged[1].tobytes(), 1)
@@ -51,8 +53,7 @@ def bloom_filters(rows: DataFrame, column: str, bits: int = FILTER_BITS) -> tupl
                 [pa.array([zlib.compress(x.tobytes(), 1)], pa.binary()) for x in (seen, twice)], ["seen", "twice"])
 
     filters = rows.select(column).mapInArrow(fill, "seen binary, twice binary").rdd.map(lambda r: (bytes(r[0]), bytes(r[1])))
-    empty = zlib.compress(bytes(bits // 8), 1)
-    return filters.treeAggregate((empty, empty), _merge, _merge, depth=3)
+    return filters.treeAggregate(None, _merge, _merge, depth=3) or (zlib.compress(bytes(bits // 8), 1),) * 2
 
 
 def possibly_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
