@@ -17,17 +17,18 @@ BLOCK_NODES, BLOCK_BYTES = 512, 8 << 20
 Linker = Callable[[list[bytes]], list[tuple[int, int]]]
 
 
-def confirmed_links(members: DataFrame, link: Linker) -> DataFrame:
+def confirmed_links(members: DataFrame, link: Linker, block_nodes: int = BLOCK_NODES) -> DataFrame:
     """Links (a, b) among the nodes of each group that ``link`` confirms.
 
     ``members`` has group, node (both long) and payload (binary).  Every
     two nodes of a group meet in one task.  A large group is dealt into
     blocks, and each pair of blocks is a task's work of its own, so no task
     needs a whole group.  A block gives at most one link per node, never
-    all pairs.
+    all pairs.  Each node goes to as many tasks as its group has blocks, so
+    raise ``block_nodes`` where payloads are small and quick to compare.
     """
     sizes = members.groupBy("group").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.length("payload")) / BLOCK_BYTES)).cast("int").alias("blocks"),
+        F.ceil(F.greatest(F.count("*") / block_nodes, F.sum(F.length("payload")) / BLOCK_BYTES)).cast("int").alias("blocks"),
         F.count("*").alias("nodes"),
     ).where("nodes > 1")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")

@@ -25,6 +25,7 @@ from retailcast.llm.words import WHITE_SPACE, ByteHashes, find_words, in_parts,
 PARAGRAPH, WIDTH, HALF = 50, 5, 25
 SHINGLES = PARAGRAPH - WIDTH + 1
 AROUND = SHINGLES + HALF  # shingles of all paragraphs that hold a given half
+BLOCK_NODES = 4096  # contexts compared in one task, 142 bytes each
 LEAST = -(-SHINGLES * 2 * 80 // 180)  # common shingles at a similarity of 0.8
 
 
@@ -121,7 +122,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
         _places, f"key {kind}, row long, start int, group long, node long, payload binary"))
 
     members = staged(places.select("group", "node", "payload").dropDuplicates(["group", "node"]))
-    classes = staged(connected_components(confirmed_links(members, paragraph_links)))
+    classes = staged(connected_components(confirmed_links(members, paragraph_links, BLOCK_NODES)))
     placed = places.drop("payload", "group").join(classes, "node", "left").withColumn("class_id", F.coalesce("component", "node"))
     across = staged(placed.groupBy("class_id").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.min("key").alias("first"))
                     .where("low < high").select("class_id", "first"))
