@@ -6,8 +6,9 @@ element are distinct, which lowers the variance of the estimate.  As ranks
 only grow, a text is done once all positions hold smaller ones: after one
 round for most texts.
 
-Texts whose signatures agree on a band are candidates.  Candidates are
-gathered to groups, links are confirmed there on the full sets, and
+Texts whose signatures agree on a band are candidates.  Every two of them
+are compared by signature, so unlike texts in a band hide no pair.  Similar
+ones are gathered to groups, links are confirmed there on the full sets, and
 confirmed links are joined to components.
 """
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailcast.llm.clusters import confirmed_links, connected_components
+from retailcast.llm.clusters import confirmed_links, connected_components, spanning_links
 from retailcast.llm.exact_dedup import bloom_filters, possibly_in, unpacked
 from retailcast.llm.shingles import jaccard_links, shingle_sets
 from retailcast.llm.staging import in_small_batches, staged
@@ -33,6 +34,7 @@ BANDS, ROWS = 25, 5
 # Signatures of a pair that agrees on 0.8 of its elements agree on fewer positions than this about once in 10^7 times.
 SURELY_LESS = 0.2
 FRACTION_BITS = 25
+BLOCK_NODES = 4096  # signatures compared in one task, 128 bytes each
 
 
 def super_min_hash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -78,6 +80,12 @@ def _sketches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         ], ["key", "n_shingles", "node", "bands", "signature"])
 
 
+def signature_links(payloads: list[bytes], least: int) -> list[tuple[int, int]]:
+    """Link signatures that agree on at least ``least`` positions."""
+    rows = np.frombuffer(b"".join(payloads), np.uint8).reshape(len(payloads), POSITIONS)
+    return spanning_links(len(rows), lambda i, others: np.count_nonzero(rows[others] == rows[i], axis=1) >= least)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document with its number of shingles and its component.
 
@@ -95,21 +103,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     nodes = staged(sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min("key").alias("key"), F.first("bands").alias("bands"), F.first("signature").alias("signature")))
 
-    # Candidates: each band's nodes hang below its smallest one.
+    # Candidates: all nodes of a band are compared by signature.  Bands of the same nodes make one group.
     bands = nodes.select("node", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("node").alias("center"), F.max("node").alias("other")).where("center < other")
-    pairs = bands.join(shared.drop("other"), "band").where("node > center").select("node", "center").distinct()
+    shared = bands.groupBy("band").agg(F.expr("bit_xor(xxhash64(node))").alias("group"), F.count("*").alias("nodes")).where("nodes > 1")
+    members = bands.join(shared, "band").select("group", "node").distinct()
+    members = staged(members.join(nodes.select("node", F.col("signature").alias("payload")), "node"))
     least = int(POSITIONS * (percent / 100 - SURELY_LESS))
-
-    def agree(a: pa.Array, b: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, POSITIONS) for x in (a, b))
-        return pa.array((a == b).sum(axis=1) >= least)
-
-    signatures = nodes.select("node", "signature")
-    pairs = pairs.join(signatures, "node").join(
-        signatures.select(F.col("node").alias("center"), F.col("signature").alias("center_signature")), "center")
-    similar = pairs.where(F.arrow_udf(agree, "boolean")("signature", "center_signature"))
-    groups = connected_components(similar.select(F.col("node").alias("a"), F.col("center").alias("b")))
+    groups = connected_components(confirmed_links(members, partial(signature_links, least=least), BLOCK_NODES))
 
     # Confirm on the full sets, one text for each node.
     def full_sets(texts: pa.Array) -> pa.Array:

@@ -74,6 +74,18 @@ def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, width, b
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), want[r.doc_id], want[r.doc_id] == r.doc_id)
 
 
+def test_pairs_are_found_among_documents_of_common_passages(spark):
+    """Invented texts of passages from a common pool; every two neighbours are near copies."""
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(2000):
+        words = [f"own{i}w{j}" for j in range(20)] + [f"p{p}w{j}" for p in np.sort(rng.choice(30, 20, replace=False)) for j in range(20)]
+        texts += [" ".join(words + [f"end{i}{side}w{j}" for j in range(45)]) for side in "ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert sum(got[i] != i // 2 * 2 for i in got) == 0
+
+
 def test_odd_keys_and_no_documents(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c"), (4, "x y"), (None, "z")], "doc_id long, text string")
     got = sorted((str(r.doc_id), str(r.component_id)) for r in near_duplicates(docs, 2).collect())
