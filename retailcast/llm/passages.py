@@ -109,8 +109,10 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
     documents share is found; so is one with a changed word, if 25 words
     beside it are whole.  ``start_word`` and ``end_word`` bound the common
     bands found, up to 25 words inside the passage's ends.  ``class_id``
-    names the component, and ``kept`` marks the document with its smallest
-    key.  Shorter, null and empty texts give no rows, and equal rows count as one.
+    names the set of documents that share the stretch, and ``kept`` marks the
+    one with the smallest key.  Stretches shared with different documents are
+    rows of their own and may overlap, so what only some of them hold keeps a
+    copy.  Shorter, null and empty texts give no rows, and equal rows count as one.
     """
     rows = in_small_batches(docs).select(
         docs[key].alias("key"), F.xxhash64(docs[key], docs[text].cast("string")).alias("row"), docs[text].cast("string").alias("text"))
@@ -124,15 +126,16 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
     members = staged(places.select("group", "node", "payload").dropDuplicates(["group", "node"]))
     classes = staged(connected_components(confirmed_links(members, paragraph_links, BLOCK_NODES)))
     placed = places.drop("payload", "group").join(classes, "node", "left").withColumn("class_id", F.coalesce("component", "node"))
-    across = staged(placed.groupBy("class_id").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.min("key").alias("first"))
-                    .where("low < high").select("class_id", "first"))
-    marked = placed.join(across, "class_id").select("key", "row", "start", "class_id", "first").distinct()
-
-    # Join bands that touch into one stretch; a document's bands are few enough for one task.
-    order = Window.partitionBy("row").orderBy("start", "class_id")
+    held = placed.select("class_id", "row", "key").distinct()
+    across = staged(held.groupBy("class_id").agg(
+        F.min("row").alias("low"), F.max("row").alias("high"), F.min("key").alias("first"), F.expr("bit_xor(xxhash64(row))").alias("holders"),
+    ).where("low < high").select("class_id", "first", "holders"))
+    marked = placed.join(across, "class_id").select("key", "row", "start", "holders", "first").distinct()
+
+    # Join touching bands that the same documents hold; a document's bands are few enough for one task.
+    order = Window.partitionBy("row", "holders").orderBy("start")
     gap = F.col("start") > F.lag("start").over(order) + HALF
     stretches = marked.withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("stretch", F.sum("gap").over(order))
-    return stretches.groupBy("row", "stretch").agg(
-        F.min("key").alias(key), F.min("start").alias("start_word"), (F.max("start") + HALF).alias("end_word"),
-        F.min("class_id").alias("class_id"), F.min_by("first", "class_id").alias("first"),
-    ).select(key, "start_word", "end_word", "class_id", F.col(key).eqNullSafe(F.col("first")).alias("kept"))
+    return stretches.groupBy("row", "holders", "stretch").agg(
+        F.min("key").alias(key), F.min("start").alias("start_word"), (F.max("start") + HALF).alias("end_word"), F.min("first").alias("first"),
+    ).select(key, "start_word", "end_word", F.col("holders").alias("class_id"), F.col(key).eqNullSafe(F.col("first")).alias("kept"))

@@ -44,3 +44,18 @@ def test_a_changed_word_and_whole_copies(spark):
     got = repeated_passages(docs).collect()
     assert {r.doc_id for r in got} == {1, 2, 3, 4}
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_every_word_of_long_copies_stays_somewhere(spark):
+    docs = {}
+    for i in range(0, 200, 10):
+        passage = _words(70)
+        long = _words(110) + passage + _words(110)
+        docs |= {i + 1: _words(40) + passage + _words(40), i + 2: long, i + 7: long + _words(5)}
+    rows = repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")).collect()
+    left = {i: set(words) for i, words in docs.items()}
+    for r in rows:
+        if not r.kept:
+            left[r.doc_id] -= set(docs[r.doc_id][r.start_word:r.end_word])
+    assert set.union(*left.values()) == {w for words in docs.values() for w in words}
+    assert all(any(r.doc_id == i and not r.kept for r in rows) for i in docs if i % 10 == 7)
