@@ -18,8 +18,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without boilerplate lines that an earlier one has."""
-    return without_repeated_lines(docs)
+    """Documents without lines that an earlier one has.
+
+    Near copies go first, so that none is left as a rest of its own lines.
+    """
+    return without_repeated_lines(staged(without_near_duplicates(docs)), copied=None)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

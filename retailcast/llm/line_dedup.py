@@ -241,16 +241,17 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     return found.select(F.col("key").alias(key), "row", "line", "chars", "class_id", "class_size", kept.alias("kept"))
 
 
-def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", copied: float = 0.5) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", copied: float | None = 0.5) -> DataFrame:
     """``docs`` without the lines that an earlier document has.
 
     A document that would lose more than ``copied`` of its text is a copy
     as a whole.  It stays as it is, for document deduplication to judge.
+    With None, for documents without near copies, all lose their lines.
     """
     again = repeated_lines(docs, text, key).where("not kept").groupBy("row").agg(
         F.collect_set("line").alias("repeated_lines"), F.sum("chars").alias("repeated_chars"))
     rows = docs.withColumn("repeated_row", _row(docs, text, key)).join(
         staged(again).withColumnRenamed("row", "repeated_row"), "repeated_row", "left")
     cut = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("repeated_lines", i)), "\n")
-    boilerplate = F.col("repeated_chars") <= copied * F.length(text)
+    boilerplate = F.col("repeated_chars").isNotNull() if copied is None else F.col("repeated_chars") <= copied * F.length(text)
     return rows.withColumn(text, F.when(boilerplate, cut).otherwise(F.col(text))).select(*docs.columns)

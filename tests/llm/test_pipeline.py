@@ -6,3 +6,12 @@ def test_stages_run_on_small_odd_documents(spark, odd_dir):
     out = corpus_pipeline.run(spark, odd_dir)
     assert {"doc_id", "sequence_id", "offset", "length"} <= set(out.columns)
     assert 0 < out.select("doc_id").distinct().count() <= docs.count()
+
+
+def test_mostly_repeated_documents_lose_their_repeated_lines(spark):
+    """Invented lines; document 2 is mostly lines of 1, 3 repeats its own, and 4 is a near copy of 1."""
+    line = [" ".join(f"{name}{i}" for i in range(12)) for name in ("red", "green", "blue", "grey", "pink")]
+    texts = {1: line[:3], 2: [*line[:2], line[3]], 3: [line[4]] * 4, 4: [*line[:2], f"{line[2]} end"]}
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {1: line[:3], 2: [line[3]], 3: [line[4]]}
