@@ -24,7 +24,7 @@ from retailcast.llm.staging import in_small_batches, staged
 from retailcast.llm.words import ByteHashes, in_parts, mix, text_bytes
 
 EDITS = 2
-MIN_CHARS = 30  # shorter lines, such as headings, repeat by nature and are left alone
+MIN_CHARS = 20  # in shorter lines two edits are over a tenth of the text, so only exact repeats count
 
 
 def within(a: Sequence[int], b: Sequence[int], edits: int = EDITS) -> bool:
@@ -118,9 +118,9 @@ def edit_links(payloads: list[bytes]) -> list[tuple[int, int]]:
 
 
 class Lines:
-    """The lines of a batch of texts, as ranges of one array of code points."""
+    """The lines of a batch of texts that have ``least`` characters, as ranges of one array of code points."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, least: int = 1):
         data, offsets = text_bytes(texts)
         self.chars = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
         offsets = np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]
@@ -130,7 +130,7 @@ class Lines:
         self.end = np.sort(np.concatenate([offsets[1:], breaks]), kind="stable")
         self.text = np.repeat(np.arange(len(texts)), counts)
         self.number = np.arange(len(self.text)) - np.repeat(np.cumsum(counts) - counts, counts)
-        long = self.end - self.start >= MIN_CHARS
+        long = self.end - self.start >= least
         self.start, self.end, self.text, self.number = (x[long] for x in (self.start, self.end, self.text, self.number))
         self.hashes = ByteHashes(self.chars)
         self.node = self.hashes.of(self.start, self.end).view(np.int64)
@@ -149,7 +149,7 @@ def _texts(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     """Texts of the lines that a filter of wanted nodes may hold."""
     known = unpacked(wanted.value)
     for part in in_parts(batches, "text"):
-        lines = Lines(part.column("text"))
+        lines = Lines(part.column("text"), MIN_CHARS)
         _, first = np.unique(lines.node, return_index=True)
         first = first[possibly_in(lines.node[first], known)]
         texts = [lines.chars[a:b].tobytes().decode("utf-32-le") for a, b in zip(lines.start[first], lines.end[first])]
@@ -160,7 +160,7 @@ def _segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """A row for each segment that a line files (place 0) and each substring that it looks up (place 1)."""
     parts = EDITS + 1
     for part in in_parts(batches, "text"):
-        lines = Lines(part.column("text"))
+        lines = Lines(part.column("text"), MIN_CHARS)
         _, first = np.unique(lines.node, return_index=True)
         start, length, node = lines.start[first], (lines.end - lines.start)[first], lines.node[first]
         keys, nodes, places = [], [], []
@@ -218,8 +218,9 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     ``line`` counts from 0, ``class_id`` names lines linked by edits,
     ``class_size`` counts their occurrences, and ``kept`` marks the first
     one: smallest key, then line.  ``row`` tells rows of one key apart.
-    Lines end at a line feed.  Those of fewer than 30 characters, null and
-    empty texts give no rows.  Equal rows keep the same lines.
+    Lines end at a line feed.  Those of fewer than 20 characters repeat only
+    if they are equal.  Empty lines, null and empty texts give no rows.
+    Equal rows keep the same lines.
     """
     rows = in_small_batches(docs).select(docs[key].alias("key"), _row(docs, text, key).alias("row"), docs[text].cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

@@ -32,7 +32,7 @@ def _documents():
     """Invented lines; each of twenty stands in several documents with up to three random edits."""
     rng = np.random.default_rng(5)
     letters = list("abcdefgh éß")
-    lines = ["".join(rng.choice(letters, rng.integers(28, 60))) for _ in range(20)]
+    lines = ["".join(rng.choice(letters, rng.integers(18, 60))) for _ in range(20)]
     docs = {}
     for i in range(80):
         chosen = []
@@ -42,6 +42,7 @@ def _documents():
                 at = rng.integers(0, len(line))
                 line[at:at + rng.integers(0, 2)] = list(rng.choice(letters, rng.integers(0, 2)))
             chosen.append("".join(line))
+        chosen.append(f"{'notice ' * 2}{i % 7}")
         docs[i] = "\n".join([*chosen, "short", "".join(rng.choice(letters, 45))])
     return docs | {100: None, 101: "", 102: "\n\n", 103: "x" * 100_000, 104: "x" * 100_001}
 
@@ -49,9 +50,10 @@ def _documents():
 @pytest.mark.parametrize("batch", [10_000, 7])
 def test_classes_equal_a_comparison_of_all_pairs(spark, batch):
     docs = _documents()
-    places = {(i, n): line for i, t in docs.items() for n, line in enumerate((t or "").split("\n")) if len(line) >= 30}
+    places = {(i, n): line for i, t in docs.items() for n, line in enumerate((t or "").split("\n")) if line}
     small = {k: v for k, v in places.items() if len(v) < 1000}
-    linked = [(a, b) for a in small for b in small if a < b and abs(len(places[a]) - len(places[b])) < 3 and _distance(places[a], places[b]) <= 2]
+    linked = [(a, b) for a in small for b in small if a < b and (places[a] == places[b] or (
+        min(len(places[a]), len(places[b])) >= 20 and abs(len(places[a]) - len(places[b])) < 3 and _distance(places[a], places[b]) <= 2))]
     label = _components(places, linked + [((103, 0), (104, 0))])
     groups = {}
     for place, name in label.items():
