@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed(docs: DataFrame) -> DataFrame:
     """Pieces of ``docs`` in sequences of 2,048 tokens, with a checksum of each piece's ids."""
-    pieces = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from retailcast.llm.staging import in_small_batches
-from retailcast.llm.tokens import encoder_for
+from retailcast.llm.tokens import ByteLevelEncoder, encoder_for
 from retailcast.llm.words import in_parts
 
 END_OF_TEXT = 1
@@ -84,11 +84,11 @@ class Packer:
         self.counts[:] = 0
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, text: str = "text", key: str = "doc_id") -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per piece of a document: where it starts there, and where it stands in its sequence.
 
-    A document is its token ids and an end mark; a null text is the mark
-    alone.  ``ids`` holds the piece's ids as little-endian 32-bit numbers.
+    ``vocabulary`` is a byte-level JSON file of the tokenizers library.  A
+    document is its token ids and an end mark; a null text is the mark alone.  ``ids`` holds the piece's ids as little-endian 32-bit numbers.
     Every sequence but the last of a task is full.  Each row is packed,
     repeated ones too; other columns are ignored.  Tasks pack their own
     documents, so nothing is shuffled.
@@ -96,7 +96,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, text: str
     kind = docs.select(key).schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = encoder_for(ranks_file), Packer(size)
+        encoder, packer = encoder_for(ByteLevelEncoder, vocabulary), Packer(size)
         sequence = TaskContext.get().partitionId() << 40
         key_type = None
 

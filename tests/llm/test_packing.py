@@ -7,11 +7,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from retailcast.llm.packing import Packer, pack_documents
-from retailcast.llm.tokens import Encoder
+from retailcast.llm.tokens import ByteLevelEncoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
-ENCODER, TOKENIZER = Encoder(RANKS), Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.json")
+ENCODER, TOKENIZER = ByteLevelEncoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+CHARS = [*"aB é1,'s\n\t\r\x0b\x1c\x85\xa0 　 à😀-<|>", "<|endoftext|>"]
 
 
 def _ids(text):
@@ -19,7 +20,7 @@ def _ids(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.sampled_from("aB é1,'s\n\t\r\x0b\x1c\x85\xa0 　 à😀-")), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(CHARS)).map("".join), max_size=4))
 def test_ids_equal_the_tokenizer(texts):
     ids, offsets = ENCODER.encode(pa.array(texts, pa.string()))
     assert [list(ids[a:b]) for a, b in zip(offsets, offsets[1:])] == [_ids(t) for t in texts]
@@ -42,7 +43,7 @@ def test_a_piece_goes_where_the_sum_of_squares_stays_smallest():
 def test_every_id_is_in_one_place_and_sequences_are_full(spark):
     texts = {i: "the cat sat. " * (i * 7 % 90) for i in range(200)} | {500: None, 501: "", 502: "long words here " * 3000}
     docs = spark.createDataFrame([(i, t, b"") for i, t in texts.items()] + [(3, texts[3], b"")], "doc_id long, text string, ids binary").coalesce(2)
-    rows = pack_documents(docs, RANKS, 256).collect()
+    rows = pack_documents(docs, VOCABULARY, 256).collect()
     sequences, pieces = {}, {}
     for r in rows:
         assert len(r.ids) == 4 * r.length > 0
