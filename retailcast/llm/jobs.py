@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcast.llm import (
-    chat, exact_dedup, licences, line_dedup, mixing, near_dedup, packing, passages, top_vectors, toxicity,
+    alignment, chat, contamination, exact_dedup, licences, line_dedup, mixing, near_dedup, packing, passages, top_vectors,
+    toxicity,
 )
 
 # The one bulk source; all others are picked by hand.
@@ -113,3 +114,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of documents that also stand in other documents."""
     return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary match in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabularies = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = alignment.align_tokens(table(spark, data_dir, "documents"), *vocabularies)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much benchmark text every document holds, and of how many items."""
+    found = contamination.find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
