@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcast.llm import (
-    alignment, chat, contamination, exact_dedup, licences, line_dedup, mixing, near_dedup, packing, passages, top_vectors,
-    toxicity,
+    alignment, chat, collocations, contamination, exact_dedup, licences, line_dedup, mixing, near_dedup, packing, passages,
+    top_vectors, toxicity,
 )
 
 # The one bulk source; all others are picked by hand.
@@ -130,3 +130,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return collocations.find_collocations(table(spark, data_dir, "documents"))
