@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from retailcast.session import ensure_checkpoint_dir, shared_dir
 
+ROW_GROUP_BYTES = 16 << 20  # what each writing task holds in memory
+
 
 def in_small_batches(df: DataFrame) -> DataFrame:
     """``df`` as it is, after bounding by bytes what its session sends to Python at a time.
@@ -25,7 +27,7 @@ def staged(df: DataFrame) -> DataFrame:
     loss of executors, and has a known size, from which Spark chooses joins.
     """
     path = f"{shared_dir(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
