@@ -21,6 +21,7 @@ from retailcast.llm.tokens import ByteLevelEncoder, encoder_for
 from retailcast.llm.words import in_parts
 
 END_OF_TEXT = 1
+PART_BYTES = 1 << 18
 PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -115,7 +116,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048, text: str
                 names = ["key", *(x.split()[0] for x in PIECE.split(", "))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-        for part in in_parts(batches, "text"):
+        for part in in_parts(batches, "text", PART_BYTES):
             key_type = part.schema.field("key").type
             ids, offsets = encoder.encode(part.column("text"))
             for i, name in enumerate(part.column("key").to_pylist()):

@@ -131,13 +131,13 @@ def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, int
         at = to
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+def in_parts(batches: Iterator[pa.RecordBatch], text: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Record batches cut so that the arrays made from a part stay small.
 
     Memory that a batch no longer needs goes back to the system, since a
     worker process lives on between tasks.
     """
     for batch in batches:
-        for start, length in slices(batch.column(text)):
+        for start, length in slices(batch.column(text), limit):
             yield batch.slice(start, length)
         pa.default_memory_pool().release_unused()
