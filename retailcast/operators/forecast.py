@@ -54,6 +54,8 @@ class BoostingParams:
     # Boosting stops at the first round that improves the validation error
     # by less than this fraction; near zero, so it runs while it helps.
     validation_tol: float = 1e-6
+    # With a patience, boosting instead stops after that many rounds in a row without a better validation error.
+    patience: int | None = None
     min_bins: int = 32
 
 
@@ -111,6 +113,46 @@ def complete_training_rows(train: DataFrame, key_cols: list[str]) -> DataFrame:
     return train.where(cond).withColumn("_is_valid", flag)
 
 
+def stopping_round(errors: list[float], patience: int) -> int | None:
+    """The round, from 1, that ends ``patience`` rounds in a row without a better error than before; None if there is none."""
+    best, at = float("inf"), 0
+    for number, error in enumerate(errors, 1):
+        if error < best:
+            best, at = error, number
+        elif number - at >= patience:
+            return number
+    return None
+
+
+def _fit_patiently(pipeline: Pipeline, part: DataFrame, params: BoostingParams) -> PipelineModel:
+    """Fit ``pipeline`` with as many boosting rounds as the patience allows.
+
+    MLlib stops at the first flat round or not at all, so the number of
+    rounds is found by fits of doubling length.  A shorter fit is the start
+    of a longer one, as all use the same rows and seed.  A segment without
+    validation rows is judged by its training rows.
+    """
+    *encoders, booster = pipeline.getStages()
+    encoded = Pipeline(stages=encoders).fit(part)
+    rows = encoded.transform(part).select("features", LABEL, "_is_valid").persist()
+    try:
+        learned, judged = rows.where(~F.col("_is_valid")), rows.where("_is_valid")
+        if judged.isEmpty():
+            judged = learned
+        booster.clear(booster.validationIndicatorCol)
+        rounds = min(params.patience + 1, params.max_iter)  # the first round that can end it
+        while True:
+            model = booster.copy({booster.maxIter: rounds}).fit(learned)
+            stop = stopping_round(model.evaluateEachIteration(judged, "squared"), params.patience)
+            if stop and stop < rounds:
+                model = booster.copy({booster.maxIter: stop}).fit(learned)
+            if stop or rounds == params.max_iter:
+                return PipelineModel([*encoded.stages, model])
+            rounds = min(2 * rounds, params.max_iter)
+    finally:
+        rows.unpersist()
+
+
 def _pipeline(params: BoostingParams, n_stores: int) -> Pipeline:
     levels = [*ONE_HOT, "store_id"]
     indexer = StringIndexer(  # one pass over the rows for all columns
@@ -167,7 +209,8 @@ def fit_segment_models(
         try:
             if not fit_rows:
                 raise ValueError("no training rows outside the validation share")
-            model = _pipeline(params, n_stores).fit(part)
+            pipeline = _pipeline(params, n_stores)
+            model = _fit_patiently(pipeline, part, params) if params.patience else pipeline.fit(part)
             with lock:
                 result.models[key] = model
         except Exception as exc:  # a failing segment must not stop the others

@@ -175,3 +175,30 @@ def outlier_report(
         .otherwise(F.lit(0.0))
         .alias("pct_removed"),
     )
+
+
+def sku_price_bounds(txn: DataFrame, k: float = IQR_MULTIPLIER) -> DataFrame:
+    """Quartiles of each article's prices, and bounds k interquartile ranges outside them.  NaN is no price."""
+    priced = txn.where(~F.isnan("PRICE"))
+    return _with_bounds(exact_quantiles(priced, ["SKU"], "PRICE", {"q1": 0.25, "q3": 0.75}), ["SKU"], k)
+
+
+def judge_prices(txn: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Sale lines with ``_side``: -1 below their article's price bounds, 1 above, else 0.
+
+    A price on a bound is inside, and a line without a price is no outlier.
+    """
+    b = bounds.select(F.col("SKU").alias("_sku"), "lower_bound", "upper_bound")
+    side = F.when(F.isnan("PRICE"), 0).when(F.col("PRICE") < F.col("lower_bound"), -1).when(F.col("PRICE") > F.col("upper_bound"), 1)
+    return txn.join(b, F.col("SKU") == F.col("_sku"), "left").select(*txn.columns, F.coalesce(side, F.lit(0)).alias("_side"))
+
+
+def sku_price_report(judged: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each article's bounds with its lines outside them and their sales."""
+    found = judged.where("_side <> 0").groupBy("SKU").agg(
+        F.count_if(F.col("_side") < 0).alias("low_lines"), F.count_if(F.col("_side") > 0).alias("high_lines"),
+        F.sum("TOTAL_SALES").alias("outlier_sales"))
+    return bounds.join(found, "SKU", "left").select(
+        "SKU", F.col("n_values").alias("n_prices"), "q1", "q3", "lower_bound", "upper_bound",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("low_lines", "high_lines")],
+        F.coalesce("outlier_sales", F.lit(0.0)).alias("outlier_sales"))

@@ -49,6 +49,18 @@ def _flag_known(txn: DataFrame, stores: DataFrame | None, master: DataFrame) ->
     )
 
 
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Rows that occur ``_n`` > 1 times, each once; nulls are equal.
+
+    Only hashes of all rows are shuffled.  Whole rows are compared where a
+    hash repeats.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    twice = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    found = hashed.join(twice, "_hash", "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return found.where("_n > 1")
+
+
 def sale_line_quality_report(txn: DataFrame, stores: DataFrame, master: DataFrame) -> DataFrame:
     """Number of sale lines failing each check; a line may fail several.
 
@@ -76,8 +88,7 @@ def sale_line_quality_report(txn: DataFrame, stores: DataFrame, master: DataFram
     )
     per_check = counts.select(stacked.alias("x")).select("x.check", "x.line_count")
     repeats = (
-        txn.groupBy(*txn.columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        repeated_rows(txn)
         .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("line_count"))
         .select(F.lit("repeated_line").alias("check"), "line_count")
     )

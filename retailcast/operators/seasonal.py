@@ -237,6 +237,15 @@ def price_residuals(
     return rows.drop("origin", "A", "B", "C", "D", "S").join(status, seg)
 
 
+def residual_status(filtered: DataFrame, curves: DataFrame, residuals: DataFrame, seg: tuple[str, ...] = ("subgroup",)) -> DataFrame:
+    """What became of each segment of the filtered rows on the way to its price residuals."""
+    seg = list(seg)
+    ok = curves.where(F.col("status") == "ok").select(*seg, F.lit(True).alias("_curve"))
+    judged = residuals.select(*seg, "segment_status").distinct()
+    out = filtered.select(*seg).distinct().join(ok, seg, "left").join(judged, seg, "left")
+    return out.select(*seg, F.when(F.col("_curve").isNull(), "no_curve").otherwise(F.coalesce("segment_status", F.lit("no_rows"))).alias("status"))
+
+
 def horizon_curve_price(rows: DataFrame, curves: DataFrame, seg: tuple[str, ...] = ("subgroup",)) -> DataFrame:
     """Add ``curve_price``: the curve at days from its origin to ``date``, floored at 0."""
     seg = list(seg)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailcast.operators import dimensions as dims
 from retailcast.operators import enrich
 from retailcast.session import dataset_dir, spread_if_narrow
-from retailcast.sources.raw import read_raw
+from retailcast.sources.raw import RAW_TABLES, read_raw, table_path
 
 
 class Inputs:
@@ -30,6 +31,18 @@ class Inputs:
         """Output path of a derived table of this data folder."""
         return dataset_dir(self.spark, self.data_dir, *parts)
 
+    @cached_property
+    def version(self) -> str:
+        """A digest of the names, sizes and times of all input files.
+
+        It changes when data in the same folder does, so nothing learned
+        from old data is taken for new.
+        """
+        paths = [table_path(self.data_dir, name, self.fmt) for name in RAW_TABLES]
+        files = self.spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+        digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns)), F.sum("length")).first()
+        return "-".join(map(str, digest))
+
     @cached_property
     def txn_in_file_order(self) -> DataFrame:
         """Sale lines exactly as scanned, in file (arrival) order."""

@@ -22,14 +22,18 @@ def curve_fitted_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Residual of each outlier-filtered training row against its subgroup's curve."""
+    """Residual of each complete, outlier-filtered training row against its subgroup's curve.
+
+    Rows that miss any value are left out first, so none of them rules out
+    its subgroup.  Also writes a status for every subgroup: ``ok``,
+    ``no_curve``, ``no_rows`` or ``null_residual``.
+    """
     inp = Inputs(spark, data_dir)
-    wide = inp.wide
-    tg, kept = filtered_grain(inp)
-    curves = seasonal.fit_seasonal_curves(grain.segment_daily_series(wide))
-    res = seasonal.price_residuals(kept, curves)
-    keys = [*grain.GRAIN_KEYS, "quantity"]
-    return res.select(*keys, "residuos_precio", "segment_status")
+    kept = filtered_grain(inp)[1].checkpoint()
+    curves = seasonal.fit_seasonal_curves(grain.segment_daily_series(inp.wide))
+    res = seasonal.price_residuals(kept.dropna(), curves).checkpoint()
+    seasonal.residual_status(kept, curves, res).write.mode("overwrite").parquet(inp.out("price_residuals", "status"))
+    return res.select(*grain.GRAIN_KEYS, "quantity", "residuos_precio", "segment_status")
 
 
 def _horizon_rows(inp: Inputs) -> DataFrame:

@@ -3,7 +3,7 @@
 A segment is a subgroup, or a (subgroup, region) pair.  For every
 segment at once: training grain → per-store sales fences → seasonal
 price curve → price residuals → standardised model inputs.  Fitted
-models are kept per session and data folder, so the jobs that share a
+models are kept per session and state of the data folder, so the jobs that share a
 model (forecast, audit, backtest, pricing) fit it once.
 """
 
@@ -68,7 +68,7 @@ def segment_run(
     of the segments to fit; all are fitted without it.
     """
     spark = inp.spark
-    key = (spark.sparkContext.applicationId, inp.data_dir, seg, cutoff, params, daily_grain, complete_rows, wanted is None)
+    key = (spark.sparkContext.applicationId, inp.data_dir, inp.version, seg, cutoff, params, daily_grain, complete_rows, wanted is None)
     with _LOCK:
         if key in _RUNS:
             return _RUNS[key]
@@ -156,11 +156,11 @@ def imputed_rows(
 def score(run: SegmentRun, rows: DataFrame, keep: list[str], path: str) -> DataFrame:
     """Model predictions for ``rows`` (which carry the segment keys and raw inputs).
 
-    The standardised inputs are written to ``path`` (partitioned by
-    segment) first, so each segment's model scores a pruned
-    scan instead of re-running the plan that produced the rows.
+    The standardised inputs are written first, to a new folder below
+    ``path`` (partitioned by segment), so each segment's model scores a
+    pruned scan instead of re-running the plan that produced the rows.
     """
     inputs = fc.model_inputs(rows, run.stats, run.seg, training=False)
     inputs = inputs.select(*{*keep, *run.seg, *fc.MODEL_INPUT_COLUMNS})
-    stored = _write_by_segment(inputs, run.seg, path)
+    stored = _write_by_segment(inputs, run.seg, f"{path}/{uuid.uuid4().hex}")
     return fc.predict_segments(run.models, stored, keep)
