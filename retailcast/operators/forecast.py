@@ -127,10 +127,10 @@ def stopping_round(errors: list[float], patience: int) -> int | None:
 def _fit_patiently(pipeline: Pipeline, part: DataFrame, params: BoostingParams) -> PipelineModel:
     """Fit ``pipeline`` with as many boosting rounds as the patience allows.
 
-    MLlib stops at the first flat round or not at all, so the number of
-    rounds is found by fits of doubling length.  A shorter fit is the start
-    of a longer one, as all use the same rows and seed.  A segment without
-    validation rows is judged by its training rows.
+    MLlib stops at the first flat round or not at all, so whole models of
+    growing length are fitted, until one holds a stretch that ends the
+    patience.  It is kept as it is.  A segment without validation rows is
+    judged by its training rows.
     """
     *encoders, booster = pipeline.getStages()
     encoded = Pipeline(stages=encoders).fit(part)
@@ -140,15 +140,13 @@ def _fit_patiently(pipeline: Pipeline, part: DataFrame, params: BoostingParams)
         if judged.isEmpty():
             judged = learned
         booster.clear(booster.validationIndicatorCol)
-        rounds = min(params.patience + 1, params.max_iter)  # the first round that can end it
+        rounds = min(params.patience + params.patience // 2, params.max_iter)
         while True:
             model = booster.copy({booster.maxIter: rounds}).fit(learned)
-            stop = stopping_round(model.evaluateEachIteration(judged, "squared"), params.patience)
-            if stop and stop < rounds:
-                model = booster.copy({booster.maxIter: stop}).fit(learned)
-            if stop or rounds == params.max_iter:
+            errors = model.evaluateEachIteration(judged, "squared")
+            if rounds == params.max_iter or stopping_round(errors, params.patience):
                 return PipelineModel([*encoded.stages, model])
-            rounds = min(2 * rounds, params.max_iter)
+            rounds = min(3 * rounds, params.max_iter)
     finally:
         rows.unpersist()
 
@@ -173,7 +171,7 @@ def _pipeline(params: BoostingParams, n_stores: int) -> Pipeline:
         maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
         minInstancesPerNode=params.min_instances_per_node, seed=params.seed,
         validationIndicatorCol="_is_valid", validationTol=params.validation_tol,
-        maxBins=max(params.min_bins, n_stores + 2), cacheNodeIds=True, checkpointInterval=10,
+        maxBins=max(params.min_bins, n_stores + 2),
     )
     return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
@@ -196,8 +194,7 @@ def fit_segment_models(
     ``train`` should be materialised (written or checkpointed): every fit
     re-reads its own segment from it.
     """
-    # tree node ids are checkpointed every few rounds, below the shared folder
-    ensure_checkpoint_dir(train.sparkSession)
+    ensure_checkpoint_dir(train.sparkSession)  # boosting cuts its lineage there
     sizes = train.groupBy(*seg).agg(F.count_distinct("store_id"), F.count_if(~F.col("_is_valid"))).collect()
     result = SegmentModels(seg=seg)
     lock = threading.Lock()

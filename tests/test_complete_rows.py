@@ -43,7 +43,8 @@ def few_subgroups(spark, sf_small, tmp_path_factory):
 
 
 def test_every_id_of_a_modelled_subgroup_gets_a_forecast(spark, few_subgroups):
-    rows = complete_rows.complete_row_forecast(spark, few_subgroups).collect()
+    patient = fc.BoostingParams(patience=10, max_iter=20)
+    rows = complete_rows.complete_row_forecast(spark, few_subgroups, patient).collect()
     by_status = {}
     for r in rows:
         by_status.setdefault(r.status, []).append(r)
@@ -54,6 +55,12 @@ def test_every_id_of_a_modelled_subgroup_gets_a_forecast(spark, few_subgroups):
     assert spark.read.parquet(Inputs(spark, few_subgroups).out("complete_row_forecast", "fit_failures")).count() == 0
 
 
+def test_the_backtest_predicts_every_holdout_day_without_looking_at_it(spark, few_subgroups):
+    rows = complete_rows.complete_row_backtest(spark, few_subgroups).collect()
+    assert rows and {r.status for r in rows} == {"ok"}
+    assert all(r.predicted is not None and "2023-01-01" <= str(r.date) <= "2023-01-08" for r in rows)
+
+
 def test_next_week_has_one_best_price_per_subgroup(spark, few_subgroups):
     rows = price_plan.next_week_price_plan(spark, few_subgroups).orderBy("subgroup", "residual").collect()
     for subgroup in {r.subgroup for r in rows}:
@@ -67,7 +74,7 @@ def test_a_failing_fit_is_reported_and_predicted_by_the_mean(spark, few_subgroup
     def fail(*_):
         raise RuntimeError("made to fail")
 
-    monkeypatch.setattr(fc, "_fit_patiently", fail)
+    monkeypatch.setattr(fc, "_pipeline", fail)
     monkeypatch.setattr("retailcast.plans.segments._RUNS", {})
     rows = complete_rows.complete_row_forecast(spark, few_subgroups).where("status = 'ok'").collect()
     assert rows and all(r.TOTAL_SALES > 0 for r in rows)
