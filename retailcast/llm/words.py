@@ -7,6 +7,7 @@ object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -131,13 +132,16 @@ def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, int
         at = to
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], text: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Record batches cut so that the arrays made from a part stay small.
+def give_back_memory() -> None:
+    """Return free memory to the system: a worker process lives on between tasks, beside others."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # part of the GNU C library
+        trim(0)
 
-    Memory that a batch no longer needs goes back to the system, since a
-    worker process lives on between tasks.
-    """
+
+def in_parts(batches: Iterator[pa.RecordBatch], text: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Record batches cut so that the arrays made from a part stay small."""
     for batch in batches:
         for start, length in slices(batch.column(text), limit):
             yield batch.slice(start, length)
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
