@@ -242,17 +242,16 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     return found.select(F.col("key").alias(key), "row", "line", "chars", "class_id", "class_size", kept.alias("kept"))
 
 
-def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", copied: float | None = 0.5) -> DataFrame:
-    """``docs`` without the lines that an earlier document has.
+def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` without the lines that stand earlier in the same or another document.
 
-    A document that would lose more than ``copied`` of its text is a copy
-    as a whole.  It stays as it is, for document deduplication to judge.
-    With None, for documents without near copies, all lose their lines.
+    The first occurrence of a line stays: smallest key, then line.  A
+    document of which nothing but blank lines would be left goes as a whole.
+    Null, empty and blank texts stay as they are.  All columns are kept.
     """
-    again = repeated_lines(docs, text, key).where("not kept").groupBy("row").agg(
-        F.collect_set("line").alias("repeated_lines"), F.sum("chars").alias("repeated_chars"))
-    rows = docs.withColumn("repeated_row", _row(docs, text, key)).join(
-        staged(again).withColumnRenamed("row", "repeated_row"), "repeated_row", "left")
-    cut = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("repeated_lines", i)), "\n")
-    boilerplate = F.col("repeated_chars").isNotNull() if copied is None else F.col("repeated_chars") <= copied * F.length(text)
-    return rows.withColumn(text, F.when(boilerplate, cut).otherwise(F.col(text))).select(*docs.columns)
+    again = staged(repeated_lines(docs, text, key).where("not kept").groupBy("row").agg(F.collect_set("line").alias("lines")))
+    found = docs.join(again, _row(docs, text, key) == again["row"], "left")
+    rest = F.array_join(F.filter(F.split(docs[text], "\n"), lambda line, i: ~F.array_contains(again["lines"], i)), "\n")
+    rest = F.when(again["row"].isNull(), docs[text]).otherwise(rest)
+    found = found.where(again["row"].isNull() | rest.rlike(r"\S") | ~docs[text].rlike(r"\S"))
+    return found.select(*[rest.alias(c) if c == text else docs[c] for c in docs.columns])

@@ -148,5 +148,5 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
 
     Documents without words, and those with a null key, stay.
     """
-    dropped = near_duplicates(docs, width, percent, text, key).where("not kept").select(F.col(key).alias("dropped_key")).distinct()
-    return docs.join(staged(dropped), docs[key] == F.col("dropped_key"), "left_anti")
+    dropped = staged(near_duplicates(docs, width, percent, text, key).where("not kept").select(key).distinct())
+    return docs.join(dropped, docs[key] == dropped[key], "left_anti")

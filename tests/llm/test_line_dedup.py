@@ -76,9 +76,9 @@ def test_only_boilerplate_leaves_a_text(spark):
     notice = "All of this text is made up for a test of lines."
     own = [f"Line number {i} of its own, {'abcdefghij'[i] * 40} and so on." for i in range(4)]
     rows = [(1, f"{own[0]}\n{notice}"), (2, f"{notice}\n{own[1]}"), (3, f"{own[2]}\n\nshort\n{notice}x"), (4, own[0]), (5, None), (5, ""), (None, own[3])]
-    docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, row int")
+    docs = spark.createDataFrame([(*r, 7, 8) for r in rows], "doc_id long, text string, row int, lines int")
     out = without_repeated_lines(docs)
     assert out.columns == docs.columns
-    want = [(1, rows[0][1]), (2, own[1]), (3, f"{own[2]}\n\nshort"), *rows[3:]]
+    want = [(1, rows[0][1]), (2, own[1]), (3, f"{own[2]}\n\nshort"), *rows[4:]]  # nothing is left of 4
     assert sorted(map(str, ((r.doc_id, r.text) for r in out.collect()))) == sorted(map(str, want))
     assert without_repeated_lines(docs.limit(0)).count() == 0
