@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailcast.llm import jobs
 from retailcast.llm.line_dedup import without_repeated_lines
@@ -11,32 +15,56 @@ from retailcast.llm.near_dedup import without_near_duplicates
 from retailcast.llm.staging import staged
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+READ = ("doc_id", "text", "lang", "source")
+
+
+def _same_columns(stage: Stage) -> Stage:
+    """Let ``stage`` return the columns it was given, whatever names its own work uses."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        plain = docs.toDF(*[c if c in READ else f"column_{i}" for i, c in enumerate(docs.columns)])
+        return stage(spark, plain, data_dir).select(*plain.columns).toDF(*docs.columns)
+
+    return apply
+
+
+@_same_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the verdict's threshold."""
-    scored = jobs.scored_documents(docs, spark, data_dir)
-    return scored.where(scored["toxicity"] < jobs.TOXIC).select(*docs.columns)
+    """Documents whose toxicity score is below the verdict's threshold.
+
+    Null and empty texts are scored as texts without words; equal texts share a fate.
+    """
+    return jobs.scored_documents(docs, spark, data_dir).where(F.col("toxicity") < jobs.TOXIC)
 
 
+@_same_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has.
+    """Documents without the lines that stand earlier in the corpus.
 
-    Near copies go first, so that none is left as a rest of its own lines.
+    One of which nothing is left goes, so of equal texts one stays.  Null and empty texts stay.
     """
-    return without_repeated_lines(staged(without_near_duplicates(docs)), copied=None)
+    return without_repeated_lines(docs)
 
 
+@_same_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, that with the smallest id; null and empty texts stay."""
     return without_near_duplicates(docs)
 
 
+@_same_columns
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mixture of sources takes them."""
-    return repeated(jobs.mixed_documents(docs)).select(*docs.columns)
+    """Documents as often as the mixture of sources takes them.
+
+    A null language or source counts as one of its own.  Equal rows are taken together.
+    """
+    return repeated(jobs.mixed_documents(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents in training sequences."""
+    """Pieces of documents in training sequences; a null or empty text is its end mark alone."""
     return jobs.packed(docs)
 
 
