@@ -56,6 +56,7 @@ def segment_run(
     daily_grain: bool = False,
     complete_rows: bool = False,
     wanted: DataFrame | None = None,
+    align_origin: bool = False,
 ) -> SegmentRun:
     """Build (or reuse) the models of every segment.
 
@@ -65,10 +66,12 @@ def segment_run(
     fills come from the same daily totals.  With ``complete_rows`` training
     rows that miss any value are dropped before residuals are taken, so one
     missing price does not rule out its segment.  ``wanted`` holds the keys
-    of the segments to fit; all are fitted without it.
+    of the segments to fit; all are fitted without it.  With
+    ``align_origin`` residuals read the curve on its own day count.
     """
     spark = inp.spark
-    key = (spark.sparkContext.applicationId, inp.data_dir, inp.version, seg, cutoff, params, daily_grain, complete_rows, wanted is None)
+    key = (spark.sparkContext.applicationId, inp.data_dir, inp.version, seg, cutoff, params, daily_grain, complete_rows, wanted is None,
+           align_origin)
     with _LOCK:
         if key in _RUNS:
             return _RUNS[key]
@@ -91,11 +94,11 @@ def segment_run(
     filtered = outliers.filter_outliers(g, fences, seg)
     if complete_rows:
         filtered = filtered.dropna()
-    curves = seasonal.fit_seasonal_curves(grain.segment_daily_series(history, seg), seg)
+    curves = seasonal.fit_seasonal_curves(grain.segment_daily_series(lines, seg), seg)
     digest = hashlib.sha1(repr(params).encode()).hexdigest()[:8]
     tag = "_".join(seg) + ("_before_" + cutoff if cutoff else "_all") + "_" + digest + "_" + uuid.uuid4().hex[:12]
     curves = _write(curves, inp.out("runs", tag, "curves"))
-    residuals = _write(seasonal.price_residuals(filtered, curves, seg), inp.out("runs", tag, "residuals"))
+    residuals = _write(seasonal.price_residuals(filtered, curves, seg, align_origin), inp.out("runs", tag, "residuals"))
     ok_rows = residuals.where(F.col("segment_status") == "ok")
     stats = _write(fc.standardisation_stats(ok_rows, seg), inp.out("runs", tag, "stats"))
     keys = [*grain.GRAIN_KEYS, "date"] if daily_grain else GRAIN_KEY_COLUMNS + (["date"] if cutoff else [])
@@ -126,22 +129,29 @@ def imputed_rows(
     seg: tuple[str, ...],
     align_origin: bool = False,
     price_source: str = "calendar",
+    units: DataFrame | None = None,
 ) -> DataFrame:
     """Fill units, list price, cost, price and ratios of ``rows`` from ``history``.
 
     Adds ``residuos_precio``: the filled price minus the segment's curve
     at ``seasonal.curve_day(align_origin)``.  With ``price_source="curve"``
     the price is the curve's value (floored at 0) where the segment has a
-    curve, instead of the calendar mean, and the ratios follow it.
+    curve, instead of the calendar mean, and the ratios follow it;
+    ``"aligned_curve"`` reads that value on the curve's own day count.
+    ``units`` is another history to take the mean units from.
     """
-    filled = impute.impute_horizon_features(
-        rows, impute.calendar_profile(history, seg), impute.segment_means(history, seg), seg
-    )
+    profile, means = impute.calendar_profile(history, seg), impute.segment_means(history, seg)
+    if units is not None:
+        days = [*seg, "weekday", "day"]
+        profile = profile.drop("avg_quantity").join(impute.calendar_profile(units, seg).select(*days, "avg_quantity"), days, "left")
+        means = means.drop("mean_quantity").join(impute.segment_means(units, seg).select(*seg, "mean_quantity"), list(seg), "left")
+    filled = impute.impute_horizon_features(rows, profile, means, seg)
     ok = curves.where(F.col("status") == "ok").select(*seg, "origin", "A", "B", "C", "D", "S")
     out = filled.join(ok, list(seg), "left")
     t = seasonal.curve_day(align_origin)
-    if price_source == "curve":
-        out = out.withColumn("price", F.coalesce(curve_price(t, *[F.col(c) for c in "ABCDS"]), F.col("price")))
+    if price_source in ("curve", "aligned_curve"):
+        day = seasonal.curve_day(align_origin or price_source == "aligned_curve")
+        out = out.withColumn("price", F.coalesce(curve_price(day, *[F.col(c) for c in "ABCDS"]), F.col("price")))
         out = out.withColumns(
             {
                 "avg_price_ratio": ratio(F.col("price"), F.col("base_price")),
@@ -149,7 +159,7 @@ def imputed_rows(
             }
         )
     elif price_source != "calendar":
-        raise ValueError(f"price_source must be 'calendar' or 'curve', not {price_source!r}")
+        raise ValueError(f"price_source must be 'calendar', 'curve' or 'aligned_curve', not {price_source!r}")
     return out.withColumn("residuos_precio", F.col("price") - seasonal.curve_at(t)).drop("origin", "A", "B", "C", "D", "S")
 
 

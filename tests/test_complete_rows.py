@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailcast.operators import forecast as fc
-from retailcast.plans import complete_rows, price_plan
+from retailcast.plans import backtests, complete_rows, price_plan
 from retailcast.plans.context import Inputs
 
 
@@ -61,6 +61,26 @@ def test_the_backtest_predicts_every_holdout_day_without_looking_at_it(spark, fe
     assert all(r.predicted is not None and "2023-01-01" <= str(r.date) <= "2023-01-08" for r in rows)
 
 
+def test_r2_by_hand(spark):
+    rows = [("a", 1.0, 1.0), ("a", 3.0, 2.0), ("b", 2.0, 2.0), ("b", 2.0, 3.0), ("c", 1.0, None), ("c", 2.0, 2.0)]
+    got = backtests.fit_quality(spark.createDataFrame(rows, "subgroup string, actual double, predicted double"), ["subgroup"])
+    assert {tuple(r) for r in got.collect()} == {("a", 2, 0.5), ("b", 2, None), ("c", 2, None)}
+
+
+def test_options_are_scored_on_the_same_rows(spark, few_subgroups):
+    few_rounds = fc.BoostingParams(max_iter=3)
+    rows = backtests.forecast_option_backtest(spark, few_subgroups, few_rounds).collect()
+    for subgroup in {r.subgroup for r in rows}:
+        own = [r for r in rows if r.subgroup == subgroup]
+        assert {r.option for r in own} == {*backtests.BOOSTED, backtests.ADDITIVE} and len({r.n_rows for r in own}) == 1
+        known = [r.r2 for r in own if r.r2 is not None]
+        assert [r.r2 for r in own if r.is_best] == ([max(known)] if known else [])
+    regions = backtests.holdout_r2_by_region(spark, few_subgroups, few_rounds).collect()
+    assert regions and len({(r.subgroup, r.region) for r in regions}) == len(regions)
+    for r in rows:
+        assert sum(x.n_rows for x in regions if x.subgroup == r.subgroup) <= r.n_rows
+
+
 def test_next_week_has_one_best_price_per_subgroup(spark, few_subgroups):
     rows = price_plan.next_week_price_plan(spark, few_subgroups).orderBy("subgroup", "residual").collect()
     for subgroup in {r.subgroup for r in rows}:

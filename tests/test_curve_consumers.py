@@ -81,4 +81,7 @@ def test_curve_price_source_replaces_the_calendar_price(spark):
     curve = 2.0 * math.sin(0.1 * t + 0.3) + 10.0 + 0.01 * t
     assert cal.price == 12.0 and abs(cal.residuos_precio - (12.0 - curve)) < 1e-12
     assert abs(cur.price - curve) < 1e-12 and abs(cur.residuos_precio) < 1e-12
+    own = imputed_rows(rows, history, _curves(spark), ("subgroup",), price_source="aligned_curve").collect()[0]
+    t = 99.0  # the curve begins four days after the fixed origin
+    assert abs(own.price - (2.0 * math.sin(0.1 * t + 0.3) + 10.0 + 0.01 * t)) < 1e-12
     assert abs(cur.avg_price_ratio - curve / 10.0) < 1e-12
