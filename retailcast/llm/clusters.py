@@ -6,18 +6,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.llm.staging import checkpointed
 
 BLOCK_NODES, BLOCK_BYTES = 512, 8 << 20
 
-# Takes a group's payloads; returns the pairs of positions that link it as far as it is linked.
-Linker = Callable[[list[bytes]], list[tuple[int, int]]]
+# Takes a group's payloads; returns the pairs of positions that link it as far as it is linked, each with its measures.
+Linker = Callable[[list[bytes]], list[tuple[int, ...]]]
 
 
-def confirmed_links(members: DataFrame, link: Linker, block_nodes: int = BLOCK_NODES) -> DataFrame:
+def confirmed_links(
+    members: DataFrame, link: Linker, block_nodes: int = BLOCK_NODES, order: Column | None = None, measures: tuple[str, ...] = (),
+) -> DataFrame:
     """Links (a, b) among the nodes of each group that ``link`` confirms.
 
     ``members`` has group, node (both long) and payload (binary).  Every
@@ -26,7 +28,11 @@ def confirmed_links(members: DataFrame, link: Linker, block_nodes: int = BLOCK_N
     needs a whole group.  A block gives at most one link per node, never
     all pairs.  Each node goes to as many tasks as its group has blocks, so
     raise ``block_nodes`` where payloads are small and quick to compare.
+
+    ``link`` gets the payloads sorted by ``order``, if given.  ``measures``
+    names further whole numbers that it returns with each pair.
     """
+    columns = ["a", "b", *measures]
     sizes = members.groupBy("group").agg(
         F.ceil(F.greatest(F.count("*") / block_nodes, F.sum(F.length("payload")) / BLOCK_BYTES)).cast("int").alias("blocks"),
         F.count("*").alias("nodes"),
@@ -34,30 +40,32 @@ def confirmed_links(members: DataFrame, link: Linker, block_nodes: int = BLOCK_N
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = members.join(sizes, "group").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select(
-        F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "node", "payload")
+        F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "node", "payload",
+        *[c for c in members.columns if c not in ("group", "node", "payload")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, nodes, payloads, found = None, [], [], []
 
         def finish() -> None:
             if len(nodes) > 1:
-                found.extend((nodes[i], nodes[j]) for i, j in link(payloads))
+                found.extend((nodes[i], nodes[j], *rest) for i, j, *rest in link(payloads))
 
         for batch in batches:
-            for p, node, payload in zip(*(c.to_pylist() for c in batch.columns)):
+            for p, node, payload in zip(*(c.to_pylist() for c in batch.columns[:3])):
                 if p != part:
                     finish()
                     part, nodes, payloads = p, [], []
                 nodes.append(node)
                 payloads.append(payload)
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], columns)
                 found.clear()
         finish()
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], columns)
 
-    return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long")
+    sorting = ["part"] if order is None else ["part", order]
+    return dealt.repartition("part").sortWithinPartitions(*sorting).mapInArrow(run, ", ".join(f"{c} long" for c in columns))
 
 
 def spanning_links(n: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:

@@ -1,11 +1,15 @@
 """Passages that repeat across documents, wherever they stand in a text.
 
-A paragraph is any run of 50 words.  The smallest shingle hash in it, its
-MinHash, anchors two bands: the 25 words from the anchor on, and the 25
-words up to it.  A repeated paragraph holds at least one of them whole, so
-two copies always meet in a band.  Where bands meet, the exact Jaccard
-similarity of the aligned paragraphs around them decides.  Linked places
-form components, and one place of each stays.
+A paragraph is any run of 50 words.  Its signature is the MinHash of its
+six-word runs under each of two hash functions, and each is a band of its
+own.  Two paragraphs of which one word differs agree on a run with
+probability 0.76, so a band misses them in 24 and both in 6 of 100 cases;
+equal ones always meet.  Neighbouring paragraphs mostly share their
+MinHashes, so a text has about 90 keys per 1,000 words.
+
+Where keys meet, the Jaccard similarity of the five-word shingles of the
+paragraphs around them decides.  Linked places form components, and one place
+of each stays.
 """
 
 from __future__ import annotations
@@ -22,10 +26,12 @@ from retailcast.llm.shingles import shingle_hashes
 from retailcast.llm.staging import in_small_batches, staged
 from retailcast.llm.words import WHITE_SPACE, ByteHashes, find_words, in_parts, mix
 
-PARAGRAPH, WIDTH, HALF = 50, 5, 25
-SHINGLES = PARAGRAPH - WIDTH + 1
-AROUND = SHINGLES + HALF  # shingles of all paragraphs that hold a given half
-BLOCK_NODES = 4096  # contexts compared in one task, 142 bytes each
+PARAGRAPH, WIDTH, RUN = 50, 5, 6
+SHINGLES, RUNS = PARAGRAPH - WIDTH + 1, PARAGRAPH - RUN + 1
+BEFORE = PARAGRAPH - RUN  # words of the first paragraph that holds a run, before the run
+AROUND = RUNS + SHINGLES - 1  # shingles of all paragraphs that hold a run
+SALTS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))  # one for each hash function
+BLOCK_NODES = 4096  # contexts compared in one task, 180 bytes each
 LEAST = -(-SHINGLES * 2 * 80 // 180)  # common shingles at a similarity of 0.8
 
 
@@ -39,103 +45,167 @@ def _running(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def halves(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first word, side, band key, context) of both bands of every anchor.
+def paragraph_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, word, key, shingles) of every run of words that is a MinHash of a paragraph.
 
-    The context is the 16-bit hashes of the shingles around the band, 0 beyond the text.
+    ``word`` counts from the start of the batch.  The last array holds the
+    shingles that start at each word, 0 where one would leave its text.
     """
     words = find_words(texts, WHITE_SPACE)
-    shingles = shingle_hashes(words.hash, WIDTH) | np.uint64(1)
-    if len(shingles) < SHINGLES:
-        return *(np.zeros(0, np.int64) for _ in range(4)), np.zeros((0, AROUND), np.uint16)
-    text = words.text
-    inside = text[:len(shingles)] == text[WIDTH - 1:]
-    lowest = _running(shingles, SHINGLES, np.minimum)
-    lowest[text[:len(lowest)] != text[PARAGRAPH - 1:]] = 0  # a paragraph lies in one text
-    edge = np.zeros(SHINGLES - 1, np.uint64)
-    anchors = np.flatnonzero(_running(np.concatenate([edge, lowest, edge]), SHINGLES, np.maximum) == shingles)
-    start = np.concatenate([anchors, anchors - (HALF - WIDTH)])
-    side = np.repeat([0, 1], len(anchors))
-    owner = np.tile(text[anchors], 2)
-    fits = (start >= words.first[owner]) & (start + HALF <= words.first[owner + 1])
-    start, side, owner = start[fits], side[fits], owner[fits]
-    key = mix(ByteHashes(words.hash).of(start, start + HALF) + side.astype(np.uint64)).view(np.int64)
-    at = start[:, None] - HALF + np.arange(AROUND)
-    known = (at >= words.first[owner][:, None]) & (at < len(shingles))
-    at = np.where(known, at, 0)
-    known &= inside[at] & (text[at] == owner[:, None])
-    context = np.where(known, (shingles[at] >> np.uint64(48)).astype(np.uint16) | np.uint16(1), np.uint16(0))
-    return owner, start - words.first[owner], side, key, context
-
-
-def _most_common(same: np.ndarray) -> np.ndarray:
-    """The most equal shingles in a paragraph, for rows of flags."""
-    sums = np.cumsum(np.pad(same, ((0, 0), (1, 0))), axis=1, dtype=np.int32)
-    return (sums[:, SHINGLES:] - sums[:, :-SHINGLES]).max(axis=1)
-
-
-def paragraph_links(payloads: list[bytes]) -> list[tuple[int, int]]:
-    """Link contexts that share a paragraph up to a Jaccard similarity of 0.8."""
+    none = np.zeros(0, np.int64)
+    if len(words.hash) < PARAGRAPH:
+        return none, none, none, np.zeros(0, np.uint16)
+    text, runs = words.text, shingle_hashes(words.hash, RUN)
+    whole = text[:1 - PARAGRAPH] == text[PARAGRAPH - 1:]  # a paragraph lies in one text
+    edge = np.zeros(RUNS - 1, np.uint64)
+    chosen = np.zeros(len(runs), bool)
+    for salt in SALTS:
+        rank = mix(runs + salt) | np.uint64(1)
+        lowest = np.where(whole, _running(rank, RUNS, np.minimum), np.uint64(0))
+        chosen |= _running(np.concatenate([edge, lowest, edge]), RUNS, np.maximum) == rank
+    at = np.flatnonzero(chosen)
+    shingles = (shingle_hashes(words.hash, WIDTH) >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+    shingles[text[:1 - WIDTH] != text[WIDTH - 1:]] = 0
+    return text[at], at, runs[at].view(np.int64), shingles
+
+
+def _contexts(owner: np.ndarray, at: np.ndarray, shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The shingles of all paragraphs around each run, 0 beyond its text."""
+    place = at[:, None] - BEFORE + np.arange(AROUND)
+    known = (place >= first[owner][:, None]) & (place < np.minimum(first[owner + 1], len(shingles))[:, None])
+    return np.where(known, shingles[np.where(known, place, 0)], np.uint16(0))
+
+
+def _common(one: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each shingle of ``rows`` stands in ``one`` (-1: nowhere), and the common shingles of each paragraph.
+
+    Paragraphs are compared at the same distance from the key.  A shingle
+    that repeats within a paragraph counts each time.
+    """
+    place = np.full(1 << 16, -1, np.int16)
+    place[one[::-1]] = np.arange(AROUND, dtype=np.int16)[::-1]
+    place[0] = -1
+    there = np.where((rows == one) & (rows > 0), np.arange(AROUND, dtype=np.int16), place[rows])
+    row, here = np.nonzero(there >= 0)
+    other = there[row, here]
+    opens = np.maximum(np.maximum(here, other) - SHINGLES + 1, 0)
+    closes = np.minimum(np.minimum(here, other) + 1, RUNS)
+    near = opens < closes
+    cells = len(rows) * (RUNS + 1)
+    change = np.bincount((row * (RUNS + 1) + opens)[near], minlength=cells) - np.bincount((row * (RUNS + 1) + closes)[near], minlength=cells)
+    return there, np.cumsum(change.reshape(len(rows), RUNS + 1), axis=1)[:, :-1]
+
+
+def paragraph_links(payloads: list[bytes]) -> list[tuple[int, int, int, int]]:
+    """(i, first of its component, first and last common shingle) of each linked context.
+
+    Contexts are linked if they hold paragraphs with a Jaccard similarity of 0.8.
+    """
     rows = np.frombuffer(b"".join(payloads), np.uint16).reshape(len(payloads), AROUND)
-    return spanning_links(len(rows), lambda i, others: _most_common((rows[others] == rows[i]) & (rows[i] > 0)) >= LEAST)
+
+    def matches(i: int, others: np.ndarray) -> np.ndarray:
+        known = np.zeros(1 << 16, bool)
+        known[rows[i]] = True
+        known[0] = False
+        out = np.count_nonzero(known[rows[others]], axis=1) >= LEAST
+        if out.any():
+            out[out] = _common(rows[i], rows[others[out]])[1].max(axis=1) >= LEAST
+        return out
+
+    label = np.arange(len(rows))
+    for i, j in spanning_links(len(rows), matches):
+        low, high = sorted((label[i], label[j]))
+        label[label == high] = low
+    found = []
+    for root in np.flatnonzero(np.bincount(label, minlength=len(rows)) > 1):
+        members = np.flatnonzero(label == root)[1:]
+        there, counts = _common(rows[root], rows[members])
+        # Links over a third context may share less with the root: then the best paragraph counts.
+        enough = counts >= np.minimum(counts.max(axis=1), LEAST)[:, None]
+        from_, to = enough.argmax(axis=1), RUNS - 1 - enough[:, ::-1].argmax(axis=1) + SHINGLES - 1
+        # Two neighbours in a row are no accident of their short hashes; the key's own are always common.
+        inside = np.zeros(there.shape, bool)
+        pair = (there[:, :-1] >= 0) & (there[:, 1:] == there[:, :-1] + 1)
+        inside[:, :-1] |= pair
+        inside[:, 1:] |= pair
+        place = np.arange(AROUND)
+        inside &= (place >= from_[:, None]) & (place <= to[:, None])
+        inside[:, BEFORE:BEFORE + 2] = True
+        first, last = inside.argmax(axis=1), AROUND - 1 - inside[:, ::-1].argmax(axis=1)
+        found.extend(zip(members.tolist(), [int(root)] * len(members), first.tolist(), last.tolist()))
+        found.append((int(root), int(root), int(np.where(inside & (there >= 0), there, BEFORE).min()), int(np.where(inside, there, BEFORE).max())))
+    return found
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct keys of each text."""
     for part in in_parts(batches, "text"):
-        owner, _, _, key, _ = halves(part.column("text"))
-        yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(owner)), pa.array(key)], ["row", "group"])
+        owner, _, key, _ = paragraph_keys(part.column("text"))
+        once = np.unique(mix(key.view(np.uint64) + owner.astype(np.uint64)), return_index=True)[1]
+        once.sort()
+        yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(owner[once])), pa.array(key[once])], ["row", "group"])
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bands of a text whose keys are wanted, with their contexts."""
+    """The places of a text whose keys are wanted, with their contexts."""
     for part in in_parts(batches, "text"):
-        owner, start, _, key, context = halves(part.column("text"))
+        owner, at, key, shingles = paragraph_keys(part.column("text"))
+        first = find_words(part.column("text"), WHITE_SPACE).first
         wanted = part.column("groups")
         groups, lists = wanted.flatten().to_numpy(), np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
         hit = np.isin(mix(key.view(np.uint64) + owner.astype(np.uint64)), mix(groups.view(np.uint64) + lists.astype(np.uint64)))
-        hit[hit] = _most_common(context[hit] > 0) == SHINGLES if hit.any() else False
-        owner, start, key, context = owner[hit], start[hit], key[hit], context[hit]
-        node = mix(ByteHashes(context.ravel()).of(np.arange(len(key)) * AROUND, np.arange(1, len(key) + 1) * AROUND) + key.view(np.uint64))
+        owner, at, key = owner[hit], at[hit], key[hit]
+        context = _contexts(owner, at, shingles, first)
+        ends = np.arange(len(key) + 1) * AROUND
+        node = mix(ByteHashes(context.ravel()).of(ends[:-1], ends[1:]) + key.view(np.uint64))
         yield pa.RecordBatch.from_arrays(
-            [part.column("key").take(pa.array(owner)), part.column("row").take(pa.array(owner)), pa.array(start.astype(np.int32)),
+            [part.column("key").take(pa.array(owner)), part.column("row").take(pa.array(owner)),
+             pa.array((at - BEFORE - first[owner]).astype(np.int32)), pa.array((first[owner + 1] - first[owner]).astype(np.int32)),
              pa.array(key), pa.array(node.view(np.int64)), pa.array([c.tobytes() for c in context], pa.binary())],
-            ["key", "row", "start", "group", "node", "payload"])
+            ["key", "row", "at", "words", "group", "node", "payload"])
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per stretch of a document that also stands in another one.
 
     Every run of 50 words (split at white space, A-Z in lower case) that two
-    documents share is found; so is one with a changed word, if 25 words
-    beside it are whole.  ``start_word`` and ``end_word`` bound the common
-    bands found, up to 25 words inside the passage's ends.  ``class_id``
-    names the set of documents that share the stretch, and ``kept`` marks the
-    one with the smallest key.  Stretches shared with different documents are
-    rows of their own and may overlap, so what only some of them hold keeps a
-    copy.  Shorter, null and empty texts give no rows, and equal rows count as one.
+    documents share is found, and more than nine in ten of those whose
+    shingles have a similarity of 0.8.  ``start_word`` and ``end_word`` bound
+    what the stretch has in common with the document that keeps it.
+    ``class_id`` names the set of documents that share the stretch, and
+    ``kept`` marks the one with the smallest key.  Stretches shared with
+    different documents are rows of their own and may overlap, so what only
+    some of them hold keeps a copy.  Shorter, null and empty texts give no
+    rows, and equal rows count as one.
     """
     rows = in_small_batches(docs).select(
         docs[key].alias("key"), F.xxhash64(docs[key], docs[text].cast("string")).alias("row"), docs[text].cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     keys = staged(rows.select("row", "text").mapInArrow(_keys, "row long, group long"))
-    shared = keys.groupBy("group").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("group")
+    shared = keys.groupBy("group").count().where("count > 1").select("group")
     wanted = staged(keys.join(shared, "group").groupBy("row").agg(F.collect_set("group").alias("groups")))
     places = staged(rows.join(wanted, "row").select("key", "row", "text", "groups").mapInArrow(
-        _places, f"key {kind}, row long, start int, group long, node long, payload binary"))
-
-    members = staged(places.select("group", "node", "payload").dropDuplicates(["group", "node"]))
-    classes = staged(connected_components(confirmed_links(members, paragraph_links, BLOCK_NODES)))
-    placed = places.drop("payload", "group").join(classes, "node", "left").withColumn("class_id", F.coalesce("component", "node"))
+        _places, f"key {kind}, row long, at int, words int, group long, node long, payload binary"))
+
+    # A block's contexts come in the order of their keys, so each is measured against the one that stays.
+    members = staged(places.groupBy("group", "node").agg(F.first("payload").alias("payload"), F.min("key").alias("key")))
+    links = staged(confirmed_links(members, paragraph_links, BLOCK_NODES, F.asc_nulls_last("key"), ("first", "last")))
+    common = links.groupBy(F.col("a").alias("node")).agg(F.max("first").alias("first"), F.min("last").alias("last"))
+    classes = staged(connected_components(links.select("a", "b")).join(common, "node"))
+    start = F.greatest(F.lit(0), F.col("at") + F.coalesce("first", F.lit(0)))
+    end = F.least(F.col("words"), F.col("at") + F.coalesce("last", F.lit(AROUND - 1)) + WIDTH)
+    placed = places.drop("payload", "group").join(classes, "node", "left").select(
+        F.coalesce("component", "node").alias("class_id"), "row", "key", start.cast("int").alias("start"), end.cast("int").alias("end"))
     held = placed.select("class_id", "row", "key").distinct()
     across = staged(held.groupBy("class_id").agg(
         F.min("row").alias("low"), F.max("row").alias("high"), F.min("key").alias("first"), F.expr("bit_xor(xxhash64(row))").alias("holders"),
     ).where("low < high").select("class_id", "first", "holders"))
-    marked = placed.join(across, "class_id").select("key", "row", "start", "holders", "first").distinct()
+    marked = placed.where("start < end").join(across, "class_id").select("key", "row", "start", "end", "holders", "first").distinct()
 
-    # Join touching bands that the same documents hold; a document's bands are few enough for one task.
-    order = Window.partitionBy("row", "holders").orderBy("start")
-    gap = F.col("start") > F.lag("start").over(order) + HALF
+    # Join touching places that the same documents hold; a document's places are few enough for one task.
+    order = Window.partitionBy("row", "holders").orderBy("start", "end")
+    gap = F.col("start") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     stretches = marked.withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("stretch", F.sum("gap").over(order))
     return stretches.groupBy("row", "holders", "stretch").agg(
-        F.min("key").alias(key), F.min("start").alias("start_word"), (F.max("start") + HALF).alias("end_word"), F.min("first").alias("first"),
+        F.min("key").alias(key), F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("first").alias("first"),
     ).select(key, "start_word", "end_word", F.col("holders").alias("class_id"), F.col(key).eqNullSafe(F.col("first")).alias("kept"))

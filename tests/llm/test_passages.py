@@ -26,16 +26,45 @@ def test_every_shared_run_of_fifty_words_is_found(spark):
     rows = [(i, t, 1) for i, t in docs.items()] + [(0, docs[0], 1), (201, docs[201], 1), (None, None, 1)]
     got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, groups int").repartition(4)).collect()
     assert {r.doc_id for r in got} == set(planted)
-    for r in got:
-        start, end = planted[r.doc_id]
-        assert start <= r.start_word < r.end_word <= end
-        assert r.kept == (r.doc_id % 2 == 0)
+    assert sorted((r.doc_id, r.start_word, r.end_word) for r in got) == sorted((i, *ends) for i, ends in planted.items())
+    assert all(r.kept == (r.doc_id % 2 == 0) for r in got)
     classes = {}
     for r in got:
         classes.setdefault(r.doc_id // 2, set()).add(r.class_id)
     assert len(set.union(*classes.values())) >= len(classes)
 
 
+def _best_similarity(a, b):
+    """The highest Jaccard similarity of a run of 50 words of ``a`` and one of ``b``, by comparing all of them."""
+    sets = [[{tuple(w[i + k:i + k + 5]) for k in range(46)} for i in range(len(w) - 49)] for w in (a, b)]
+    return max(len(x & y) / len(x | y) for x in sets[0] for y in sets[1])
+
+
+def test_edited_passages_are_found_and_looser_ones_are_not(spark):
+    docs, similar, loose = {}, [], []
+    for i in range(0, 900, 2):
+        passage = _words(int(RNG.integers(50, 66)))
+        edited = list(passage)
+        for _ in range(1 + i // 2 % 3):
+            at = int(RNG.integers(1, len(edited) - 1))
+            edited[at:at + int(RNG.integers(0, 2))] = _words(1)
+        docs[i], docs[i + 1] = _words(7) + passage + _words(7), _words(12) + edited + _words(3)
+        (similar if _best_similarity(docs[i], docs[i + 1]) >= 0.8 else loose).append(i)
+    rows = [(i, " ".join(w)) for i, w in docs.items()]
+    found = {r.doc_id for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(similar) > 150 and len(loose) > 50
+    recall = sum({i, i + 1} <= found for i in similar) / len(similar)
+    assert recall >= 0.9, recall
+    assert not found & {j for i in loose for j in (i, i + 1)}
+
+
+def test_a_very_long_text(spark):
+    long = _words(60_000)
+    docs = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(_words(5) + long[40_000:40_080]))], "doc_id long, text string")
+    got = {(r.doc_id, r.start_word, r.end_word, r.kept) for r in repeated_passages(docs).collect()}
+    assert got == {(1, 40_000, 40_080, True), (2, 5, 85, False)}
+
+
 def test_a_changed_word_and_whole_copies(spark):
     passage = _words(100)
     changed = passage[:60] + ["other"] + passage[61:]
