@@ -19,6 +19,7 @@ Linker = Callable[[list[bytes]], list[tuple[int, ...]]]
 
 def confirmed_links(
     members: DataFrame, link: Linker, block_nodes: int = BLOCK_NODES, order: Column | None = None, measures: tuple[str, ...] = (),
+    together: bool = False,
 ) -> DataFrame:
     """Links (a, b) among the nodes of each group that ``link`` confirms.
 
@@ -30,7 +31,8 @@ def confirmed_links(
     raise ``block_nodes`` where payloads are small and quick to compare.
 
     ``link`` gets the payloads sorted by ``order``, if given.  ``measures``
-    names further whole numbers that it returns with each pair.
+    names further whole numbers that it returns with each pair.  With
+    ``together`` it takes many small groups at once, and where each starts.
     """
     columns = ["a", "b", *measures]
     sizes = members.groupBy("group").agg(
@@ -44,17 +46,20 @@ def confirmed_links(
         *[c for c in members.columns if c not in ("group", "node", "payload")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, nodes, payloads, found = None, [], [], []
+        part, nodes, payloads, starts, found = None, [], [], [], []
 
         def finish() -> None:
             if len(nodes) > 1:
-                found.extend((nodes[i], nodes[j], *rest) for i, j, *rest in link(payloads))
+                found.extend((nodes[i], nodes[j], *rest) for i, j, *rest in (link(payloads, starts) if together else link(payloads)))
 
         for batch in batches:
             for p, node, payload in zip(*(c.to_pylist() for c in batch.columns[:3])):
                 if p != part:
-                    finish()
-                    part, nodes, payloads = p, [], []
+                    part = p
+                    if not together or len(nodes) >= block_nodes:
+                        finish()
+                        nodes, payloads, starts = [], [], []
+                    starts.append(len(nodes))
                 nodes.append(node)
                 payloads.append(payload)
             if found:

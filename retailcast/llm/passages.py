@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailcast.llm.clusters import confirmed_links, connected_components, spanning_links
+from retailcast.llm.clusters import confirmed_links, connected_components
 from retailcast.llm.shingles import shingle_hashes
 from retailcast.llm.staging import in_small_batches, staged
 from retailcast.llm.words import WHITE_SPACE, ByteHashes, find_words, in_parts, mix
@@ -76,16 +76,18 @@ def _contexts(owner: np.ndarray, at: np.ndarray, shingles: np.ndarray, first: np
     return np.where(known, shingles[np.where(known, place, 0)], np.uint16(0))
 
 
-def _common(one: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each shingle of ``rows`` stands in ``one`` (-1: nowhere), and the common shingles of each paragraph.
+def _common(ones: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each shingle of a row stands in the row's partner in ``ones`` (-1: nowhere), and the common ones by paragraph.
 
     Paragraphs are compared at the same distance from the key.  A shingle
     that repeats within a paragraph counts each time.
     """
-    place = np.full(1 << 16, -1, np.int16)
-    place[one[::-1]] = np.arange(AROUND, dtype=np.int16)[::-1]
-    place[0] = -1
-    there = np.where((rows == one) & (rows > 0), np.arange(AROUND, dtype=np.int16), place[rows])
+    place, pair = np.arange(AROUND), np.arange(len(rows))[:, None] << 32
+    known = np.sort((pair | ones.astype(np.int64) << 16 | place).ravel())
+    wanted = pair | rows.astype(np.int64) << 16
+    found = known[np.minimum(np.searchsorted(known, wanted.ravel()), len(known) - 1)].reshape(rows.shape)
+    there = np.where((found >> 16 == wanted >> 16) & (rows > 0), found & 0xFFFF, -1)
+    there = np.where((rows == ones) & (rows > 0), place, there)
     row, here = np.nonzero(there >= 0)
     other = there[row, here]
     opens = np.maximum(np.maximum(here, other) - SHINGLES + 1, 0)
@@ -96,45 +98,63 @@ def _common(one: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return there, np.cumsum(change.reshape(len(rows), RUNS + 1), axis=1)[:, :-1]
 
 
-def paragraph_links(payloads: list[bytes]) -> list[tuple[int, int, int, int]]:
+def _components(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The first context of each context's component; groups begin at ``starts``.
+
+    In round k every context is compared with the k-th of its group, unless they are joined already.
+    """
+    # One bit for each shingle's hash rules out most unlike pairs; repeats and collisions lower what is asked.
+    bits = np.zeros((len(rows), 1024), bool)
+    bits[np.arange(len(rows))[:, None], rows >> 6] = rows > 0
+    sketch = np.packbits(bits, axis=1).view(np.uint64)
+    asked = LEAST - 16 - (np.count_nonzero(rows, axis=1) - np.count_nonzero(bits, axis=1))
+    begin = np.repeat(starts, np.diff(np.append(starts, len(rows))))
+    label, later, k = np.arange(len(rows)), np.arange(len(rows)), 0
+    while len(later := later[begin[later] + k < later]):
+        centre = begin[later] + k
+        apart = label[later] != label[centre]
+        node, centre = later[apart], centre[apart]
+        maybe = np.bitwise_count(sketch[node] & sketch[centre]).sum(axis=1) >= asked[node]
+        node, centre = node[maybe], centre[maybe]
+        if len(node):
+            linked = _common(rows[centre], rows[node])[1].max(axis=1) >= LEAST
+            joined = np.arange(len(rows))
+            joined[label[node[linked]]] = label[centre[linked]]
+            label = joined[label]
+        k += 1
+    return np.unique(label, return_index=True)[1][np.unique(label, return_inverse=True)[1]]
+
+
+def paragraph_links(payloads: list[bytes], starts: list[int]) -> list[tuple[int, int, int, int]]:
     """(i, first of its component, first and last common shingle) of each linked context.
 
-    Contexts are linked if they hold paragraphs with a Jaccard similarity of 0.8.
+    Contexts of a group are linked if they hold paragraphs with a Jaccard similarity of 0.8.
     """
     rows = np.frombuffer(b"".join(payloads), np.uint16).reshape(len(payloads), AROUND)
-
-    def matches(i: int, others: np.ndarray) -> np.ndarray:
-        known = np.zeros(1 << 16, bool)
-        known[rows[i]] = True
-        known[0] = False
-        out = np.count_nonzero(known[rows[others]], axis=1) >= LEAST
-        if out.any():
-            out[out] = _common(rows[i], rows[others[out]])[1].max(axis=1) >= LEAST
-        return out
-
-    label = np.arange(len(rows))
-    for i, j in spanning_links(len(rows), matches):
-        low, high = sorted((label[i], label[j]))
-        label[label == high] = low
-    found = []
-    for root in np.flatnonzero(np.bincount(label, minlength=len(rows)) > 1):
-        members = np.flatnonzero(label == root)[1:]
-        there, counts = _common(rows[root], rows[members])
-        # Links over a third context may share less with the root: then the best paragraph counts.
-        enough = counts >= np.minimum(counts.max(axis=1), LEAST)[:, None]
-        from_, to = enough.argmax(axis=1), RUNS - 1 - enough[:, ::-1].argmax(axis=1) + SHINGLES - 1
-        # Two neighbours in a row are no accident of their short hashes; the key's own are always common.
-        inside = np.zeros(there.shape, bool)
-        pair = (there[:, :-1] >= 0) & (there[:, 1:] == there[:, :-1] + 1)
-        inside[:, :-1] |= pair
-        inside[:, 1:] |= pair
-        place = np.arange(AROUND)
-        inside &= (place >= from_[:, None]) & (place <= to[:, None])
-        inside[:, BEFORE:BEFORE + 2] = True
-        first, last = inside.argmax(axis=1), AROUND - 1 - inside[:, ::-1].argmax(axis=1)
-        found.extend(zip(members.tolist(), [int(root)] * len(members), first.tolist(), last.tolist()))
-        found.append((int(root), int(root), int(np.where(inside & (there >= 0), there, BEFORE).min()), int(np.where(inside, there, BEFORE).max())))
-    return found
+    root = _components(rows, np.array(starts))
+    members = np.flatnonzero(root != np.arange(len(rows)))
+    if not len(members):
+        return []
+    root = root[members]
+    there, counts = _common(rows[root], rows[members])
+    # Links over a third context may share less with the root: then the best paragraph counts.
+    enough = counts >= np.minimum(counts.max(axis=1), LEAST)[:, None]
+    low, high = enough.argmax(axis=1), RUNS - 1 - enough[:, ::-1].argmax(axis=1) + SHINGLES - 1
+    # Two neighbours in a row are no accident of their short hashes; the key's own are always common.
+    inside = np.zeros(there.shape, bool)
+    pair = (there[:, :-1] >= 0) & (there[:, 1:] == there[:, :-1] + 1)
+    inside[:, :-1] |= pair
+    inside[:, 1:] |= pair
+    place = np.arange(AROUND)
+    inside &= (place >= low[:, None]) & (place <= high[:, None])
+    inside[:, BEFORE:BEFORE + 2] = True
+    first, last = inside.argmax(axis=1), AROUND - 1 - inside[:, ::-1].argmax(axis=1)
+    own_first, own_last = np.full(len(rows), BEFORE), np.full(len(rows), BEFORE)
+    np.minimum.at(own_first, root, np.where(inside & (there >= 0), there, BEFORE).min(axis=1))
+    np.maximum.at(own_last, root, np.where(inside, there, BEFORE).max(axis=1))
+    roots = np.unique(root)
+    columns = [members, roots], [root, roots], [first, own_first[roots]], [last, own_last[roots]]
+    return list(zip(*(np.concatenate(c).tolist() for c in columns)))
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +209,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
 
     # A block's contexts come in the order of their keys, so each is measured against the one that stays.
     members = staged(places.groupBy("group", "node").agg(F.first("payload").alias("payload"), F.min("key").alias("key")))
-    links = staged(confirmed_links(members, paragraph_links, BLOCK_NODES, F.asc_nulls_last("key"), ("first", "last")))
+    links = staged(confirmed_links(members, paragraph_links, BLOCK_NODES, F.asc_nulls_last("key"), ("first", "last"), together=True))
     common = links.groupBy(F.col("a").alias("node")).agg(F.max("first").alias("first"), F.min("last").alias("last"))
     classes = staged(connected_components(links.select("a", "b")).join(common, "node"))
     start = F.greatest(F.lit(0), F.col("at") + F.coalesce("first", F.lit(0)))
