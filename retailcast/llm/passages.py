@@ -107,7 +107,7 @@ def _components(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
     bits = np.zeros((len(rows), 1024), bool)
     bits[np.arange(len(rows))[:, None], rows >> 6] = rows > 0
     sketch = np.packbits(bits, axis=1).view(np.uint64)
-    asked = LEAST - 16 - (np.count_nonzero(rows, axis=1) - np.count_nonzero(bits, axis=1))
+    asked = LEAST - (np.count_nonzero(rows, axis=1) - np.count_nonzero(bits, axis=1))
     begin = np.repeat(starts, np.diff(np.append(starts, len(rows))))
     label, later, k = np.arange(len(rows)), np.arange(len(rows)), 0
     while len(later := later[begin[later] + k < later]):
