@@ -1,5 +1,6 @@
 import numpy as np
 
+from retailcast.llm import passages
 from retailcast.llm.passages import repeated_passages
 
 RNG = np.random.default_rng(11)
@@ -88,3 +89,18 @@ def test_every_word_of_long_copies_stays_somewhere(spark):
             left[r.doc_id] -= set(docs[r.doc_id][r.start_word:r.end_word])
     assert set.union(*left.values()) == {w for words in docs.values() for w in words}
     assert all(any(r.doc_id == i and not r.kept for r in rows) for i in docs if i % 10 == 7)
+
+
+def test_contexts_joined_by_a_late_one_are_not_all_compared_in_full(monkeypatch):
+    """1,000 contexts made up of the same shingles: one large kind and 34 small ones, which resemble the last context only."""
+    rng = np.random.default_rng(5)
+    last = np.arange(1, passages.AROUND + 1, dtype=np.uint16) * 97
+    rows = np.tile(last, (1000, 1))
+    rows[:700] = np.concatenate([last[46:51], last[5:46], last[:5], last[51:]])
+    for row, at in zip(rows[700:-1], rng.integers(5, 40, 299)):
+        far = at + passages.SHINGLES  # no paragraph holds both places
+        row[at:at + 5], row[far:far + 5] = last[far:far + 5], last[at:at + 5]
+    compared, common = [], passages._common
+    monkeypatch.setattr(passages, "_common", lambda ones, others: compared.append(len(others)) or common(ones, others))
+    assert not passages._components(rows, np.array([0])).any()
+    assert sum(compared) < 50_000
