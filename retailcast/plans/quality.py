@@ -35,8 +35,15 @@ def closed_store_forecast_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_date_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each store's opening and closing dates were read."""
-    return quality.store_date_parse_report(Inputs(spark, data_dir).stores)
+    """How each store's opening and closing dates were read.
+
+    ``OPENDATE`` and ``opendate`` differ in case only.  The report belongs to a
+    session of its own that tells them apart, so it can be written to files;
+    whoever reads these needs ``spark.sql.caseSensitive`` too.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return quality.store_date_parse_report(Inputs(exact, data_dir).stores)
 
 
 def customer_city_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

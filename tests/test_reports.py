@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailcast.operators import outliers, reports
-from retailcast.plans import curves, reports as jobs
+from retailcast.plans import curves, quality, reports as jobs
 from retailcast.plans.context import Inputs
+from retailcast.sources.raw import RAW_SCHEMAS
 
 LINES = ("TRANSACTION_ID string, DATE string, STORE_ID string, SKU string, SUBGROUP string, STORE_SUBGROUP_DATE_ID string, "
          "PRICE double, QUANTITY double, TOTAL_SALES double")
@@ -86,3 +87,16 @@ def test_every_subgroup_has_a_residual_status(spark, odd_dir):
     assert set(status.values()) <= {"ok", "no_curve", "no_rows", "null_residual"}
     assert {r[0] for r in rows.select("subgroup").distinct().collect()} == {s for s, x in status.items() if x in ("ok", "null_residual")}
     assert rows.where("residuos_precio is null").count() == 0
+
+
+def test_store_dates_can_be_written(spark, tmp_path):
+    """The report has columns that differ in case only."""
+    schema = RAW_SCHEMAS["store_master"]
+    row = dict.fromkeys(schema.names, "x") | {"OPENDATE": "03-04-2021", "CLOSEDATE": None}
+    spark.createDataFrame([tuple(row[n] for n in schema.names)], schema).write.parquet(f"{tmp_path}/store_master.parquet")
+    quality.store_date_parse_report(spark, str(tmp_path)).write.parquet(f"{tmp_path}/report")
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    got = exact.read.parquet(f"{tmp_path}/report").first()
+    assert tuple(got) == ("x", "03-04-2021", dt.date(2021, 4, 3), "dmy", True, None, None, None, None)
