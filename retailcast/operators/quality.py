@@ -15,13 +15,16 @@ from retailcast.functions.dates import (
     flexible_date_format,
     iso_date,
 )
-from retailcast.session import broadcast_if_small
+from retailcast.session import broadcast_if_small, ensure_checkpoint_dir
 
 QUALITY_CHECKS: tuple[str, ...] = (
     "bad_date", "repeated_line", "unknown_store", "unknown_sku", "subgroup_mismatch",
     "null_price", "null_quantity", "null_total_sales", "negative_quantity", "id_mismatch",
 )
 
+# A hash takes 8 bytes, so more of them are broadcast than rows of a dimension.
+REPEATED_HASHES = 10_000_000
+
 
 def _flag_known(txn: DataFrame, stores: DataFrame | None, master: DataFrame) -> DataFrame:
     skus = broadcast_if_small(master.select(F.col("sku").alias("_k_sku")).where(F.col("_k_sku").isNotNull()).distinct())
@@ -53,11 +56,13 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     """Rows that occur ``_n`` > 1 times, each once; nulls are equal.
 
     Only hashes of all rows are shuffled.  Whole rows are compared where a
-    hash repeats.
+    hash repeats; up to ``REPEATED_HASHES`` of these go to every task, so the
+    rows stay where they are.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
-    twice = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
-    found = hashed.join(twice, "_hash", "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    twice = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash").checkpoint()
+    found = hashed.join(broadcast_if_small(twice, REPEATED_HASHES), "_hash", "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     return found.where("_n > 1")
 
 

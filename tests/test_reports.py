@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailcast.operators import outliers, reports
+from retailcast.operators.quality import repeated_rows
 from retailcast.plans import curves, quality, reports as jobs
 from retailcast.plans.context import Inputs
 from retailcast.sources.raw import RAW_SCHEMAS
@@ -100,3 +101,17 @@ def test_store_dates_can_be_written(spark, tmp_path):
     exact.conf.set("spark.sql.caseSensitive", "true")
     got = exact.read.parquet(f"{tmp_path}/report").first()
     assert tuple(got) == ("x", "03-04-2021", dt.date(2021, 4, 3), "dmy", True, None, None, None, None)
+
+
+def test_repeats_are_found_without_shuffling_whole_lines(spark):
+    """As for tables that Spark does not broadcast by itself: only hashes of the lines move."""
+    lines = spark.createDataFrame([_line(), _line(), _line("s2"), _line(price=None), _line(price=None), _line(price=None)], LINES)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_rows(lines)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.PRICE or 0.0, r._n) for r in found.collect()) == [(0.0, 3), (5.0, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
