@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retailcast.functions.dates import iso_date
 from retailcast.operators.grain import total
 from retailcast.operators.quality import repeated_rows
+from retailcast.session import broadcast_if_small
 
 # Features of which a model knows only the levels that it has learned.
 LEARNED_LEVELS = ("store_id", "region", "store_type", "brand_house", "cluster", "estacion")
@@ -31,7 +32,7 @@ def sales_reconciliation(txn: DataFrame, store_dim: DataFrame, product_dim: Data
     subgroup = F.col("SUBGROUP").alias("subgroup")
     stores = _matches(store_dim, {"store_id": "STORE_ID"}, "_stores")
     products = _matches(product_dim, {"sku": "SKU", "subgroup": "SUBGROUP"}, "_products")
-    lines = txn.join(stores, "STORE_ID", "left").join(products, ["SKU", "SUBGROUP"], "left")
+    lines = txn.join(broadcast_if_small(stores), "STORE_ID", "left").join(broadcast_if_small(products), ["SKU", "SUBGROUP"], "left")
     rows = F.coalesce("_stores", F.lit(1)) * F.coalesce("_products", F.lit(1))
     extra = F.when(iso_date(F.col("DATE")).isNotNull() & (rows > 1), (rows - 1) * F.col("TOTAL_SALES"))
     lines = lines.select(subgroup, month, F.col("TOTAL_SALES").alias("line_sales"), extra.alias("fan_out_sales"))
