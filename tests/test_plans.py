@@ -18,3 +18,8 @@ def test_wide_joins_are_broadcast_and_scans_are_pruned(spark, sf_small):
 def test_grain_aggregates_before_the_shuffle(spark, sf_small):
     plan = _plan(grain.training_grain(Inputs(spark, sf_small).wide))
     assert plan.count("HashAggregate") >= 2  # partial aggregation before the exchange, final after
+
+
+def test_the_grain_shuffles_the_date_and_not_what_follows_from_it(spark, sf_small):
+    plan = _plan(grain.backtest_grain(Inputs(spark, sf_small).wide))
+    assert "avg(day_sin" not in plan and "avg(month_cos" not in plan
