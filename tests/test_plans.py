@@ -1,6 +1,6 @@
 """Physical-plan properties that matter at scale."""
 
-from retailcast.operators import grain
+from retailcast.operators import grain, outliers
 from retailcast.plans.context import Inputs
 
 
@@ -23,3 +23,9 @@ def test_grain_aggregates_before_the_shuffle(spark, sf_small):
 def test_the_grain_shuffles_the_date_and_not_what_follows_from_it(spark, sf_small):
     plan = _plan(grain.backtest_grain(Inputs(spark, sf_small).wide))
     assert "avg(day_sin" not in plan and "avg(month_cos" not in plan
+
+
+def test_fences_are_sent_to_the_grain(spark):
+    rows = spark.createDataFrame([("a", "s", float(v)) for v in range(9)], "subgroup string, store_id string, total_sales double")
+    plan = _plan(outliers.filter_outliers(rows, outliers.store_sales_fences(rows)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
