@@ -29,9 +29,9 @@ def price_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     ``no_curve``, ``no_rows`` or ``null_residual``.
     """
     inp = Inputs(spark, data_dir)
-    kept = filtered_grain(inp)[1].checkpoint()
+    kept = filtered_grain(inp)[1]
     curves = seasonal.fit_seasonal_curves(grain.segment_daily_series(inp.wide))
-    res = seasonal.price_residuals(kept.dropna(), curves).checkpoint()
+    res = seasonal.price_residuals(kept.dropna(), curves)
     seasonal.residual_status(kept, curves, res).write.mode("overwrite").parquet(inp.out("price_residuals", "status"))
     return res.select(*grain.GRAIN_KEYS, "quantity", "residuos_precio", "segment_status")
 

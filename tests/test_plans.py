@@ -1,6 +1,6 @@
 """Physical-plan properties that matter at scale."""
 
-from retailcast.operators import grain, outliers
+from retailcast.operators import grain, outliers, seasonal
 from retailcast.plans.context import Inputs
 
 
@@ -29,3 +29,11 @@ def test_fences_are_sent_to_the_grain(spark):
     rows = spark.createDataFrame([("a", "s", float(v)) for v in range(9)], "subgroup string, store_id string, total_sales double")
     plan = _plan(outliers.filter_outliers(rows, outliers.store_sales_fences(rows)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_curves_are_sent_to_the_priced_rows(spark):
+    days = spark.createDataFrame([("a", i, 10.0 + i % 7) for i in range(400)], "subgroup string, days_from_first int, price double")
+    curves = seasonal.fit_seasonal_curves(days.selectExpr("*", "date'2021-01-01' as first_date"))
+    rows = days.selectExpr("subgroup", "price", "days_from_first as days_since_start")
+    plan = _plan(seasonal.price_residuals(rows, curves.checkpoint()))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
