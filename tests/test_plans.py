@@ -1,6 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
 from retailcast.operators import grain, outliers, seasonal
+from retailcast.plans import preparation
 from retailcast.plans.context import Inputs
 
 
@@ -37,3 +38,8 @@ def test_curves_are_sent_to_the_priced_rows(spark):
     rows = days.selectExpr("subgroup", "price", "days_from_first as days_since_start")
     plan = _plan(seasonal.price_residuals(rows, curves.checkpoint()))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_sale_lines_are_laid_out_before_they_get_their_features(spark, sf_small):
+    plan = _plan(preparation._wide_by_subgroup(Inputs(spark, sf_small)))
+    assert plan.index("BroadcastHashJoin") < plan.index("rangepartitioning")
