@@ -1,7 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
-from retailcast.operators import grain, outliers, seasonal
-from retailcast.plans import preparation
+from retailcast.operators import forecast, grain, outliers, seasonal
+from retailcast.plans import preparation, segments
 from retailcast.plans.context import Inputs
 
 
@@ -43,3 +43,10 @@ def test_curves_are_sent_to_the_priced_rows(spark):
 def test_sale_lines_are_laid_out_before_they_get_their_features(spark, sf_small):
     plan = _plan(preparation._wide_by_subgroup(Inputs(spark, sf_small)))
     assert plan.index("BroadcastHashJoin") < plan.index("rangepartitioning")
+
+
+def test_a_model_run_makes_its_grain_once(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(segments, "_RUNS", {})
+    monkeypatch.setattr(forecast, "fit_segment_models", lambda train, seg, params: forecast.SegmentModels(seg))
+    run = segments.segment_run(Inputs(spark, sf_small), cutoff="2023-01-01")
+    assert "Aggregate" not in _plan(run.grain) and run.train.count() > 0
