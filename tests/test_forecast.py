@@ -74,3 +74,20 @@ def test_daily_grain_run_learns_from_store_day_totals(spark, sf_small):
     preds = score(run, rows, ["store_subgroup_date_id"], inp.out("tests", "daily_grain_scoring"))
     assert preds.where(F.col("prediction").isNull() | F.isnan("prediction")).count() == 0
     assert preds.count() > 0
+
+
+def test_a_segment_in_many_partitions_gets_the_trees_of_one_partition(spark):
+    seg, params = ("subgroup",), BoostingParams(max_iter=40, patience=10)
+    train_rows = _planted(spark, 900, 5)
+    stats = standardisation_stats(train_rows, seg)
+    train = complete_training_rows(model_inputs(train_rows, stats, seg, training=True), ["row_id"])
+    test = model_inputs(_planted(spark, 200, 6).withColumn("store_id", F.when(F.col("row_id") > 9, F.col("store_id"))), stats, seg, training=False)
+    found = []
+    for rows in (train.repartition(8).cache(), train.coalesce(1).cache()):
+        models = fit_segment_models(rows, seg, params)
+        assert set(models.models) == {("a",), ("b",)} and not models.failures
+        found.append({r.row_id: r for r in predict_segments(models, test, ["row_id", "total_sales"]).collect()})
+    spread, whole = found
+    assert len(spread) == 200 and all(abs(r.prediction - whole[i].prediction) < 1e-3 for i, r in spread.items())
+    mean = sum(r.total_sales for r in whole.values()) / 200
+    assert sum((r.total_sales - r.prediction) ** 2 for r in whole.values()) < 0.3 * sum((r.total_sales - mean) ** 2 for r in whole.values())
