@@ -2,9 +2,12 @@ import glob
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from retailcast.operators.ordering import with_row_position
+from retailcast.plans.context import Inputs
 from retailcast.sources.convert import convert_raw_tables
 from retailcast.sources.raw import RAW_SCHEMAS
 from retailcast.sources.sinks import write_csv_in_order
@@ -61,3 +64,14 @@ def test_positions_follow_file_names_over_files_of_unequal_size(spark, tmp_path)
         first += n
     df = spark.read.parquet(str(tmp_path / "parts")).select("id")
     assert all(r.pos == r.id + 1 for r in with_row_position(df, "pos").collect())
+
+
+def test_a_task_reads_a_bounded_share_of_the_sale_lines(spark, tmp_path):
+    """Files count with at least 4 MB each, so that a task takes four of them, however many there are."""
+    table = tmp_path / "txn_lines.parquet"
+    table.mkdir()
+    line = pa.table({"TRANSACTION_ID": ["T1"], "DATE": ["2021-01-01"], "STORE_ID": ["S1"]})
+    for i in range(8 * spark.sparkContext.defaultParallelism):
+        pq.write_table(line, table / f"{i}.parquet")
+    lines = Inputs(spark, str(tmp_path)).txn_in_file_order
+    assert max(r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()) <= 4
