@@ -50,3 +50,16 @@ def test_a_model_run_makes_its_grain_once(spark, sf_small, monkeypatch):
     monkeypatch.setattr(forecast, "fit_segment_models", lambda train, seg, params: forecast.SegmentModels(seg))
     run = segments.segment_run(Inputs(spark, sf_small), cutoff="2023-01-01")
     assert "Aggregate" not in _plan(run.grain) and run.train.count() > 0
+
+
+def test_the_daily_series_reads_the_sale_lines_once(spark, sf_small):
+    assert _plan(grain.segment_daily_series(Inputs(spark, sf_small).wide)).count("ReadSchema: struct<DATE:string") == 1
+
+
+def test_a_stored_grain_reads_back_whole_without_storing_what_follows(spark, sf_small):
+    for rows in (grain.training_grain(Inputs(spark, sf_small).wide), grain.daily_training_grain(Inputs(spark, sf_small).wide)):
+        rows = rows.checkpoint()
+        read = grain.stored_grain(rows, "test_grain")
+        assert read.dtypes == rows.dtypes
+        assert read.exceptAll(rows).isEmpty() and rows.exceptAll(read).isEmpty()
+        assert not {"day", "day_sin", "estacion", "avg_price_ratio"} & set(spark.read.parquet(*read.inputFiles()).columns)
